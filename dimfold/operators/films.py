@@ -149,7 +149,8 @@ def actor_year_step(previous: DataFrame, credits: DataFrame, year: int) -> DataF
 
     The new list is the previous list followed by the year's credits sorted by
     (film, filmid, votes, rating); mean, class and activity are recomputed
-    over the whole list.
+    over the whole list. The name is the smallest one recorded, as in the
+    backfill, so a step and a backfill through the same year agree.
     """
     new = (
         credits_with_id(credits)
@@ -164,7 +165,7 @@ def actor_year_step(previous: DataFrame, credits: DataFrame, year: int) -> DataF
         F.coalesce(F.col("n_films"), F.array().cast(FILMS_TYPE)),
     ).cast(FILMS_TYPE)
     staged = j.select(
-        F.coalesce("p_actor", "n_actor").alias("actor"), "actorid", films.alias("films")
+        F.least("p_actor", "n_actor").alias("actor"), "actorid", films.alias("films")
     )
     total, count = _film_totals(F.col("films"))
     last_year = last_item(F.col("films"))["year"]
