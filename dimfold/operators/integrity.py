@@ -6,6 +6,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +36,26 @@ def assert_unique_key(df: DataFrame, key: Sequence[str], what: str = "table") ->
         raise KeyViolation(f"{what}: key {list(key)} repeats or is NULL, e.g. {bad}")
 
 
+def write_checked(df: DataFrame, key: Sequence[str], write: Callable[[DataFrame], None],
+                  what: str = "table", cache: bool = True) -> None:
+    """Check that ``key`` is unique and non-NULL, then ``write(df)``; nothing is
+    written when the check fails.
+
+    With ``cache`` the rows are computed once and kept (memory, then local
+    disk) for both the check and the write; lost blocks are recomputed from
+    the plan. Without it the check runs on its own plan, which Catalyst
+    prunes to the key columns, so wide columns (history arrays) are only
+    built by the write.
+    """
+    target = df.persist(StorageLevel.MEMORY_AND_DISK) if cache else df
+    try:
+        assert_unique_key(target, key, what)
+        write(target)
+    finally:
+        if cache:
+            target.unpersist()
+
+
 def domain_violations(df: DataFrame, column: str, allowed: Sequence[str] = CLASS_LABELS) -> DataFrame:
     """Distinct non-NULL values of ``column`` outside ``allowed``, with ``n_rows``."""
     c = F.col(column)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimfold.operators import films as fm
 from dimfold.operators import scd
 from dimfold.operators.facts import span_status
-from dimfold.operators.integrity import assert_unique_key, key_violations, version_problems
+from dimfold.operators.integrity import assert_unique_key, key_violations, version_problems, write_checked
 from dimfold.operators.sketches import approx_distinct_per, heavy_hitters
 from dimfold.plans import inputs
 from dimfold.schemas import ACTOR_FILMS, ACTORS, ACTORS_SCD
@@ -110,9 +110,8 @@ def actor_running_rating(spark: SparkSession, root: str) -> DataFrame:
 def actor_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The actors table 1970-2022, key-checked, written one partition per year."""
     table = inputs.actor_table(spark, root)
-    assert_unique_key(table, ACTOR_KEY, "actors")
     out = new_location(spark, "actors")
-    write_partitions(table, out, "current_year")
+    write_checked(table, ACTOR_KEY, lambda d: write_partitions(d, out, "current_year"), "actors", cache=False)
     return spark.read.parquet(out).select(*[f.name for f in ACTORS.fields])
 
 
@@ -128,9 +127,8 @@ def actor_year_load(spark: SparkSession, root: str) -> DataFrame:
     credits = inputs.actor_credits(spark, root)
     previous = fm.actor_snapshots(credits, hi=LOAD_YEAR - 1).filter(F.col("current_year") == LOAD_YEAR - 1)
     step = fm.actor_year_step(previous, credits, LOAD_YEAR)
-    assert_unique_key(step, ACTOR_KEY, f"actors {LOAD_YEAR}")
     out = new_location(spark, "actors_year")
-    write_partitions(step, out, "current_year")
+    write_checked(step, ACTOR_KEY, lambda d: write_partitions(d, out, "current_year"), f"actors {LOAD_YEAR}")
     return spark.read.parquet(out).select(*[f.name for f in ACTORS.fields])
 
 
@@ -145,9 +143,8 @@ def _states(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     versions = scd.scd2_backfill(_states(spark, root), ACTOR_DIMENSION, BACKFILL_THROUGH)
-    assert_unique_key(versions, ["actorid", "start_year"], "actors_scd")
     out = new_location(spark, "actors_scd")
-    versions.write.parquet(out)
+    write_checked(versions, ["actorid", "start_year"], lambda d: d.write.parquet(out), "actors_scd")
     return spark.read.parquet(out).select(*DIM_COLUMNS)
 
 
@@ -165,8 +162,8 @@ def catch_up_dimension(spark: SparkSession, dimension: VersionedTable, states: D
     if latest is not None and latest >= last:
         return current.select(*DIM_COLUMNS)
     updated = scd.scd2_catch_up(current, states, ACTOR_DIMENSION, first, last)
-    assert_unique_key(updated, ["actorid", "start_year"], "actors_scd")
-    return dimension.publish(updated).select(*DIM_COLUMNS)
+    published = dimension.publish(updated, lambda d: assert_unique_key(d, ["actorid", "start_year"], "actors_scd"))
+    return published.select(*DIM_COLUMNS)
 
 
 def actor_scd_catch_up(spark: SparkSession, root: str) -> DataFrame:

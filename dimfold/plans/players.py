@@ -16,7 +16,7 @@ from dimfold.operators import cumulative as cum
 from dimfold.operators import history as hist
 from dimfold.operators import scd
 from dimfold.operators.facts import fact_status, late_rows
-from dimfold.operators.integrity import assert_unique_key, key_violations
+from dimfold.operators.integrity import key_violations, write_checked
 from dimfold.operators.sketches import approx_quantiles
 from dimfold.plans import inputs
 from dimfold.schemas import PLAYER_ATTRIBUTES, PLAYER_SEASONS, PLAYERS
@@ -95,8 +95,7 @@ def next_season_slice(spark: SparkSession, root: str) -> DataFrame:
 # --- cumulative snapshots --------------------------------------------------
 
 def _checked_write(df: DataFrame, path: str) -> DataFrame:
-    assert_unique_key(df, SNAPSHOT_KEY, "players")
-    write_partitions(df, path, "current_season")
+    write_checked(df, SNAPSHOT_KEY, lambda d: write_partitions(d, path, "current_season"), "players")
     return df.sparkSession.read.parquet(path)
 
 
@@ -108,7 +107,7 @@ def player_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_next_season(spark: SparkSession, facts: DataFrame, table: str, last_period: int | None = None,
-                     initial: DataFrame | None = None) -> int | None:
+                     initial: DataFrame | None = None, facts_are_clean: bool = False) -> int | None:
     """Add the next season to the players table at ``table``; return it, or None.
 
     The next season is the latest committed partition + 1 (or the earliest fact
@@ -133,10 +132,11 @@ def load_next_season(spark: SparkSession, facts: DataFrame, table: str, last_per
         previous = spark.createDataFrame([], PLAYERS)
     if last_period is not None and t > last_period:
         return None
-    incoming = inputs.clean_player_facts(facts.filter(F.col("season") == t))
+    incoming = facts.filter(F.col("season") == t)
+    if not facts_are_clean:
+        incoming = inputs.clean_player_facts(incoming)
     step = cum.cumulate_step(previous, incoming, t).select(*cum.PLAYER_COLUMNS)
-    assert_unique_key(step, SNAPSHOT_KEY, f"players season {t}")
-    write_partitions(step, table, "current_season")
+    write_checked(step, SNAPSHOT_KEY, lambda d: write_partitions(d, table, "current_season"), f"players season {t}")
     return t
 
 
@@ -152,14 +152,24 @@ def player_season_load(spark: SparkSession, root: str) -> DataFrame:
 def load_all_seasons(spark: SparkSession, facts: DataFrame, table: str, initial: DataFrame | None = None) -> DataFrame:
     """Repeat the season load until the last fact season; resumable.
 
-    Each round reads back the partition the previous round committed, so the
-    plan stays one step deep and a restart resumes at the first season not
-    completely written.
+    The facts still to load are deduplicated once and staged partitioned by
+    season, so each round reads one season partition of facts and the one
+    snapshot partition the previous round committed: the plan stays one step
+    deep, and a restart resumes at the first season not completely written.
     """
     last = cum.scalar(facts, F.max("season"))
-    if last is not None:
-        while load_next_season(spark, facts, table, int(last), initial) is not None:
-            pass
+    if last is None:
+        return spark.read.parquet(table).select(*cum.PLAYER_COLUMNS)
+    done = list_partition_values(spark, table, "current_season")
+    if not done and initial is not None:
+        write_partitions(initial.select(*cum.PLAYER_COLUMNS), table, "current_season")
+        done = list_partition_values(spark, table, "current_season")
+    pending = facts if not done else facts.filter(F.col("season") > done[-1])
+    staged = new_location(spark, "players_facts_by_season")
+    write_partitions(inputs.clean_player_facts(pending), staged, "season")
+    clean = spark.read.parquet(staged)
+    while load_next_season(spark, clean, table, int(last), facts_are_clean=True) is not None:
+        pass
     return spark.read.parquet(table).select(*cum.PLAYER_COLUMNS)
 
 
@@ -270,9 +280,8 @@ def player_streak_ids(spark: SparkSession, root: str) -> DataFrame:
 def player_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Versions through 2021, key-checked and written to a new location."""
     _, versions = _backfill(spark, root)
-    assert_unique_key(versions, ["player_name", "start_season"], "players_scd")
     out = new_location(spark, "players_scd")
-    versions.write.parquet(out)
+    write_checked(versions, ["player_name", "start_season"], lambda d: d.write.parquet(out), "players_scd")
     return spark.read.parquet(out)
 
 

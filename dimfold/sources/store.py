@@ -9,6 +9,7 @@ HDFS, object stores and local disks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -140,9 +141,16 @@ class VersionedTable:
         """Make an existing table (read, never written) the live version."""
         self._switch(path)
 
-    def publish(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version, switch the pointer to it, return it read back."""
+    def publish(self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Write ``df`` as a new version, switch the pointer to it, return it read back.
+
+        ``verify`` runs on the written rows before the switch; if it raises,
+        the live version stays as it was.
+        """
         name = f"v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(f"{self.home}/{name}")
+        written = self.spark.read.parquet(f"{self.home}/{name}")
+        if verify is not None:
+            verify(written)
         self._switch(name)
-        return self.spark.read.parquet(f"{self.home}/{name}")
+        return written
