@@ -95,7 +95,22 @@ def actor_snapshots(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEA
     and is_active says whether the latest credit is from this year (NULL while
     the history is empty).
     """
-    state = running_state(yearly_credits(credits, lo, hi, with_films), hi, with_films)
+    return snapshots_from_yearly(yearly_credits(credits, lo, hi, with_films), hi, with_films)
+
+
+def merge_yearly(parts: DataFrame) -> DataFrame:
+    """Combine yearly rows of the same actor and year (from several batches)."""
+    return parts.groupBy("actorid", "year").agg(
+        F.min("actor").alias("actor"),
+        F.sum("n_credits").alias("n_credits"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("rating_count").alias("rating_count"),
+    )
+
+
+def snapshots_from_yearly(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bool = True) -> DataFrame:
+    """Cumulative rows through ``hi`` from per-actor, per-year aggregates."""
+    state = running_state(yearly, hi, with_films)
     is_active = F.when(F.col("last_credit_year").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.col("last_credit_year") == F.col("year")
     )

@@ -15,7 +15,7 @@ from dimfold.functions import POINTS_BANDS, classify
 from dimfold.operators import cumulative as cum
 from dimfold.operators import history as hist
 from dimfold.operators import scd
-from dimfold.operators.facts import fact_status, late_rows
+from dimfold.operators.facts import fact_status, late_rows, period_close_times
 from dimfold.operators.integrity import key_violations, write_checked
 from dimfold.operators.sketches import approx_quantiles
 from dimfold.plans import inputs
@@ -178,6 +178,64 @@ def player_season_load_all(spark: SparkSession, root: str) -> DataFrame:
     return load_all_seasons(spark, inputs.player_facts(spark, root), table, inputs.stored_players(spark, root))
 
 
+def on_time_facts(facts: DataFrame) -> DataFrame:
+    """Facts that arrived before their season closed (before the first row of
+    any later season), the ones a season-closing load counts."""
+    closes = period_close_times(facts, "season", "loaded_at")
+    return (
+        facts.join(closes, "season", "left")
+        .filter(F.col("opened_at").isNull() | (F.col("loaded_at") < F.col("opened_at")))
+        .drop("opened_at")
+    )
+
+
+def restate_snapshots(spark: SparkSession, facts: DataFrame, table: str, stored_last: int | None) -> int | None:
+    """Rebuild the players table at ``table`` from the earliest season touched
+    by facts that arrived after their season had closed.
+
+    Such facts (late rows and late corrections) were missed by the load that
+    built the table. Seasons before the earliest touched one are kept; from it
+    on, snapshots are replayed in one pass from the kept snapshot before it
+    and all facts, and the affected partitions are replaced. Returns the
+    first restated season, or None when no fact was missed.
+    """
+    closes = period_close_times(facts, "season", "loaded_at")
+    missed = facts.join(closes, "season").filter(F.col("loaded_at") >= F.col("opened_at"))
+    if stored_last is not None:
+        missed = missed.filter(F.col("season") > stored_last)
+    first = cum.scalar(missed, F.min("season"))
+    if first is None:
+        return None
+    first = int(first)
+    last = int(cum.scalar(facts, F.max("season")))
+    start = spark.read.parquet(table).filter(F.col("current_season") == first - 1)
+    later = inputs.clean_player_facts(facts.filter(F.col("season") >= first))
+    restated = cum.cumulate_replay(start, later, first - 1, last)
+    write_checked(restated, SNAPSHOT_KEY, lambda d: write_partitions(d, table, "current_season"), "players")
+    return first
+
+
+def player_snapshot_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """A table built from on-time facts only, then restated so history reflects
+    the late and corrected facts; the seasons after the stored ones."""
+    stored = inputs.stored_players(spark, root)
+    facts = inputs.player_facts(spark, root)
+    stored_last = cum.scalar(stored, F.max("current_season"))
+    stored_last = None if stored_last is None else int(stored_last)
+    last = cum.scalar(facts, F.max("season"))
+    table = new_location(spark, "players_restated")
+    write_partitions(stored.select(*cum.PLAYER_COLUMNS), table, "current_season")
+    if last is None:
+        return spark.read.parquet(table).limit(0).select(*cum.PLAYER_COLUMNS)
+    pending = facts if stored_last is None else facts.filter(F.col("season") > stored_last)
+    start = stored.filter(F.col("current_season") == stored_last) if stored_last is not None else stored.limit(0)
+    built = cum.cumulate_replay(start, inputs.clean_player_facts(on_time_facts(pending)), stored_last, int(last))
+    write_checked(built, SNAPSHOT_KEY, lambda d: write_partitions(d, table, "current_season"), "players")
+    restate_snapshots(spark, facts, table, stored_last)
+    out = spark.read.parquet(table).select(*cum.PLAYER_COLUMNS)
+    return out if stored_last is None else out.filter(F.col("current_season") > stored_last)
+
+
 def player_state_2022(spark: SparkSession, root: str) -> DataFrame:
     r = inputs.player_replay(spark, root).snapshots
     return r.filter(F.col("current_season") == STATE_SEASON).select(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from dimfold.plans import inputs
 from dimfold.schemas import ACTOR_FILMS, PLAYER_SEASONS
-from dimfold.sources import new_location, table_path
+from dimfold.sources import VersionedTable, new_location, table_path
 from dimfold.streaming.lateness import late_aware_counts
 from dimfold.streaming.latest import latest_per_key_stream, profile_stream
+from dimfold.streaming.dimension import stream_dimension
 from dimfold.streaming.snapshots import stream_snapshot_table
 
 LATENESS_BOUND = 2
@@ -56,3 +57,11 @@ def stream_player_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return stream_snapshot_table(
         spark, table_path(root, "player_seasons"), inputs.stored_players(spark, root), f"{work}/table", work
     )
+
+
+def stream_actor_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The stored actor dimension carried forward year by year as the credit feed closes years."""
+    work = new_location(spark, "actors_scd_stream")
+    dim = VersionedTable(spark, f"{work}/dimension")
+    dim.adopt(table_path(root, "actors_scd"))
+    return stream_dimension(spark, table_path(root, "actor_films"), dim, work)
