@@ -382,3 +382,25 @@ def player_season_entering_class(spark: SparkSession, root: str) -> DataFrame:
         .join(now, ["player_name", "season"], "left")
         .select("player_name", "season", "pts", "entering_class", "scoring_class")
     )
+
+
+# --- season models ---------------------------------------------------------
+
+def player_next_class_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the next-class model on all snapshots; score the last season's players."""
+    from dimfold.models.seasons import fit_next_class, score_next_class
+
+    r = inputs.player_replay(spark, root)
+    snaps = r.snapshots.persist()
+    fitted = fit_next_class(snaps)
+    return score_next_class(fitted, r.last_season)
+
+
+def player_return_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the return model on idle snapshots; score every idle player at the last season."""
+    from dimfold.models.seasons import fit_return, score_return
+
+    r = inputs.player_replay(spark, root)
+    snaps = r.snapshots.persist()
+    fitted = fit_return(snaps)
+    return score_return(fitted, r.last_season.filter(F.col("years_since_last_season") > 0))
