@@ -26,10 +26,15 @@ def assemble(text: str) -> str:
     if not lines or not lines[0].startswith(INCLUDE):
         return text.strip()
     ctes = ",\n".join(_fragment(n) for n in lines[0][len(INCLUDE):].split())
-    body = "\n".join(lines[1:]).strip()
+    rest = lines[1:]
+    notes = []
+    while rest and rest[0].lstrip().startswith("--"):
+        notes.append(rest.pop(0))
+    body = "\n".join(rest).strip()
+    lead = "\n".join(notes) + "\n" if notes else ""
     if body[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{body[4:].lstrip()}"
-    return f"WITH {ctes}\n{body}"
+        return f"{lead}WITH {ctes},\n{body[4:].lstrip()}"
+    return f"{lead}WITH {ctes}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:
