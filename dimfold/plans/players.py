@@ -16,11 +16,11 @@ from dimfold.operators import cumulative as cum
 from dimfold.operators import history as hist
 from dimfold.operators import scd
 from dimfold.operators.facts import fact_status, late_rows, period_close_times
-from dimfold.operators.integrity import key_violations, write_checked
+from dimfold.operators.integrity import assert_unique_key, key_violations, version_problems, write_checked
 from dimfold.operators.sketches import approx_quantiles
 from dimfold.plans import inputs
 from dimfold.schemas import PLAYER_ATTRIBUTES, PLAYER_SEASONS, PLAYERS
-from dimfold.sources import conform, list_partition_values, new_location, write_partitions
+from dimfold.sources import conform, list_partition_values, new_location, read_partition, write_partitions
 from dimfold.spec import PLAYER_DIMENSION
 
 SNAPSHOT_KEY = ("player_name", "current_season")
@@ -123,7 +123,7 @@ def load_next_season(spark: SparkSession, facts: DataFrame, table: str, last_per
     if done:
         latest = done[-1]
         t = latest + 1
-        previous = spark.read.parquet(table).filter(F.col("current_season") == latest)
+        previous = read_partition(spark, table, "current_season", latest)
     else:
         first = cum.scalar(facts, F.min("season"))
         if first is None:
@@ -208,7 +208,7 @@ def restate_snapshots(spark: SparkSession, facts: DataFrame, table: str, stored_
         return None
     first = int(first)
     last = int(cum.scalar(facts, F.max("season")))
-    start = spark.read.parquet(table).filter(F.col("current_season") == first - 1)
+    start = read_partition(spark, table, "current_season", first - 1)
     later = inputs.clean_player_facts(facts.filter(F.col("season") >= first))
     restated = cum.cumulate_replay(start, later, first - 1, last)
     write_checked(restated, SNAPSHOT_KEY, lambda d: write_partitions(d, table, "current_season"), "players")
@@ -404,3 +404,39 @@ def player_return_model(spark: SparkSession, root: str) -> DataFrame:
     snaps = r.snapshots.persist()
     fitted = fit_return(snaps)
     return score_return(fitted, r.last_season.filter(F.col("years_since_last_season") > 0))
+
+
+# --- player dimension maintenance -------------------------------------------
+
+CATCH_UP_FROM = 2018
+
+
+def player_scd_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Player dimension backfilled through 2018, then caught up season by
+    season to the last snapshot season as upserts, written as a new version.
+
+    Only versions a season touches get its stamp, so the result is the
+    backfill through the last season with each stamp equal to
+    ``max(end_season, 2018)``.
+    """
+    from dimfold.sources import VersionedTable
+
+    r = inputs.player_replay(spark, root)
+    snaps = r.snapshots.select("player_name", "scoring_class", "is_active", "current_season")
+    dim = VersionedTable(spark, new_location(spark, "players_scd_home"))
+    dim.publish(scd.scd2_backfill(snaps, PLAYER_DIMENSION, CATCH_UP_FROM))
+    current = dim.read()
+    last = r.last_period if r.last_period is not None else CATCH_UP_FROM
+    updated = scd.scd2_catch_up(current, snaps, PLAYER_DIMENSION, CATCH_UP_FROM + 1, last)
+    published = dim.publish(updated, lambda d: assert_unique_key(d, ["player_name", "start_season"], "players_scd"))
+    return published.select(*PLAYER_DIMENSION.version_columns)
+
+
+def player_scd_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Version problems (inverted, overlap, gap, unsplit, bad_class) of the
+    player dimension backfilled through 2021; empty when it is sound."""
+    _, versions = _backfill(spark, root)
+    return version_problems(
+        versions, ["player_name"], ["scoring_class", "is_active"], "start_season", "end_season",
+        class_column="scoring_class",
+    )

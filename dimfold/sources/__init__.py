@@ -5,6 +5,7 @@ from dimfold.sources.store import (
     list_partition_values,
     new_location,
     path_exists,
+    read_partition,
     work_dir,
     write_partitions,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "list_partition_values",
     "new_location",
     "path_exists",
+    "read_partition",
     "read_table",
     "table_path",
     "work_dir",

@@ -63,6 +63,12 @@ def list_partition_values(spark: SparkSession, root: str, column: str) -> list[i
     return sorted(values)
 
 
+def read_partition(spark: SparkSession, table: str, column: str, value: int) -> DataFrame:
+    """One partition of a partitioned table, listing only that folder; the
+    partition column is kept."""
+    return spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/{column}={value}")
+
+
 def write_partitions(df: DataFrame, path: str, period: str) -> None:
     """Write ``df`` partitioned by ``period``, replacing only the periods it holds.
 

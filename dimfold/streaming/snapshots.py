@@ -18,7 +18,7 @@ from dimfold.operators.cumulative import PLAYER_COLUMNS, cumulate_step, scalar
 from dimfold.operators.facts import latest_per_key
 from dimfold.operators.integrity import write_checked
 from dimfold.schemas import PLAYER_SEASONS, PLAYERS
-from dimfold.sources import list_partition_values, write_partitions
+from dimfold.sources import list_partition_values, read_partition, write_partitions
 from dimfold.streaming.lateness import _first_arrivals_schema, flag_late
 from dimfold.streaming.runner import BatchState, read_feed, run_until_caught_up
 
@@ -51,7 +51,7 @@ def stream_snapshot_table(spark: SparkSession, feed_path: str, stored: DataFrame
         facts = counted_facts()
         while t <= upto:
             if done:
-                previous = spark.read.parquet(table).filter(F.col("current_season") == done[-1])
+                previous = read_partition(spark, table, "current_season", done[-1])
             else:
                 previous = spark.createDataFrame([], PLAYERS)
             incoming = latest_per_key(facts.filter(F.col("season") == t), ("player_name", "season"))
