@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimfold.functions import POINTS_BANDS, classify
 from dimfold.operators import cumulative as cum
 from dimfold.operators import history as hist
 from dimfold.operators import scd
+from dimfold.operators.maintenance import backfill_column
 from dimfold.operators.facts import fact_status, late_rows, period_close_times
 from dimfold.operators.integrity import assert_unique_key, key_violations, version_problems, write_checked
 from dimfold.operators.sketches import approx_quantiles
@@ -274,12 +276,10 @@ def retired_players(spark: SparkSession, root: str, idle: int = 3) -> DataFrame:
 
 def players_is_active_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Add ``is_active`` if missing and set it from recency; rewrite the table."""
-    stored = inputs.stored_players(spark, root)
-    if "is_active" not in stored.columns:
-        stored = stored.withColumn("is_active", F.lit(None).cast("boolean"))
     since = F.col("years_since_last_season")
-    updated = stored.withColumn(
-        "is_active", F.when(since == 0, True).when(since.isNotNull(), False).otherwise(F.col("is_active"))
+    updated = backfill_column(
+        inputs.stored_players(spark, root), "is_active", T.BooleanType(),
+        [(since == 0, F.lit(True)), (since != 0, F.lit(False))],
     ).select(*[f.name for f in PLAYERS.fields])
     out = new_location(spark, "players_active")
     write_partitions(updated, out, "current_season")

@@ -124,3 +124,20 @@ def test_dedup_keeps_latest_then_greatest_points(spark):
     df = spark.createDataFrame(rows, PLAYER_SEASONS)
     got = sorted((r.season, r.pts) for r in clean_player_facts(df).collect())
     assert got == [(2000, 7.0), (2001, 3.0)]
+
+
+def test_backfill_column_adds_fills_and_repeats(spark):
+    from pyspark.sql import types as T
+
+    from dimfold.operators.maintenance import backfill_column
+
+    df = spark.createDataFrame([(0,), (2,), (None,)], "since int")
+    rules = [(F.col("since") == 0, F.lit(True)), (F.col("since") != 0, F.lit(False))]
+    once = backfill_column(df, "active", T.BooleanType(), rules)
+    twice = backfill_column(once, "active", T.BooleanType(), rules)
+    want = [(0, True), (2, False), (None, None)]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted(want, key=str)
+    kept = backfill_column(spark.createDataFrame([(None, True)], "since int, active boolean"), "active",
+                           T.BooleanType(), rules)
+    assert kept.first()["active"] is True
