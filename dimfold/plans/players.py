@@ -318,9 +318,28 @@ def class_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- type-2 dimension ------------------------------------------------------
 
-def _backfill(spark: SparkSession, root: str) -> tuple[inputs.PlayerReplay, DataFrame]:
-    r = inputs.player_replay(spark, root)
-    return r, scd.scd2_backfill(r.snapshots, PLAYER_DIMENSION, BACKFILL_THROUGH)
+def _states(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked state of every snapshot; the history arrays are pruned away.
+
+    Jobs that read it twice (versions and one season) plan the same subtree
+    twice, and Spark reuses its shuffles.
+    """
+    return inputs.player_replay(spark, root).snapshots.select(
+        "player_name", "scoring_class", "is_active", "current_season"
+    )
+
+
+def _backfill(spark: SparkSession, root: str, shared: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Snapshot states and the versions backfilled from them.
+
+    With ``shared`` the states are checkpointed first (written once under the
+    checkpoint directory), so a job that reads them twice does not replay the
+    snapshots twice.
+    """
+    states = _states(spark, root)
+    if shared:
+        states = states.checkpoint()
+    return states, scd.scd2_backfill(states, PLAYER_DIMENSION, BACKFILL_THROUGH)
 
 
 def player_change_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -344,19 +363,19 @@ def player_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_scd_increment(spark: SparkSession, root: str) -> DataFrame:
-    r, versions = _backfill(spark, root)
-    season = r.snapshots.filter(F.col("current_season") == INCREMENT_SEASON)
+    states, versions = _backfill(spark, root, shared=True)
+    season = states.filter(F.col("current_season") == INCREMENT_SEASON)
     return scd.scd2_rebuild(versions, season, PLAYER_DIMENSION, INCREMENT_SEASON)
 
 
 def player_scd_increment_as_written(spark: SparkSession, root: str) -> DataFrame:
-    r, versions = _backfill(spark, root)
-    season = r.snapshots.filter(F.col("current_season") == INCREMENT_SEASON)
+    states, versions = _backfill(spark, root, shared=True)
+    season = states.filter(F.col("current_season") == INCREMENT_SEASON)
     return scd.scd2_rebuild_as_written(versions, season, PLAYER_DIMENSION, INCREMENT_SEASON)
 
 
 def player_class_as_of(spark: SparkSession, root: str) -> DataFrame:
-    r, versions = _backfill(spark, root)
+    _, versions = _backfill(spark, root)
     facts = inputs.clean_player_facts(inputs.player_facts(spark, root)).select("player_name", "season")
     return scd.version_as_of(facts, versions, PLAYER_DIMENSION, "season").select(
         "player_name", "season", "scoring_class", "is_active", "start_season"
