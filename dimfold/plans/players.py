@@ -8,7 +8,7 @@ they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -388,17 +388,21 @@ def player_season_entering_class(spark: SparkSession, root: str) -> DataFrame:
     facts = inputs.clean_player_facts(inputs.player_facts(spark, root))
     if r.start_period is not None:
         facts = facts.filter(F.col("season") > r.start_period)
-    snaps = r.snapshots.select("player_name", "current_season", "scoring_class")
-    before = snaps.select(
+    # One pass over the snapshots: each row carries the class of the row
+    # for the season before it, when that row exists.
+    w = Window.partitionBy("player_name").orderBy("current_season")
+    prev_class = F.when(
+        F.lag("current_season").over(w) == F.col("current_season") - 1, F.lag("scoring_class").over(w)
+    )
+    snaps = r.snapshots.select(
         "player_name",
-        (F.col("current_season") + 1).alias("season"),
-        F.col("scoring_class").alias("entering_class"),
+        F.col("current_season").alias("season"),
+        prev_class.alias("entering_class"),
+        "scoring_class",
     )
-    now = snaps.select("player_name", F.col("current_season").alias("season"), "scoring_class")
     return (
         facts.select("player_name", "season", "pts")
-        .join(before, ["player_name", "season"], "left")
-        .join(now, ["player_name", "season"], "left")
+        .join(snaps, ["player_name", "season"], "left")
         .select("player_name", "season", "pts", "entering_class", "scoring_class")
     )
 
@@ -441,7 +445,7 @@ def player_scd_catch_up(spark: SparkSession, root: str) -> DataFrame:
     from dimfold.sources import VersionedTable
 
     r = inputs.player_replay(spark, root)
-    snaps = r.snapshots.select("player_name", "scoring_class", "is_active", "current_season")
+    snaps = r.snapshots.select("player_name", "scoring_class", "is_active", "current_season").checkpoint()
     dim = VersionedTable(spark, new_location(spark, "players_scd_home"))
     dim.publish(scd.scd2_backfill(snaps, PLAYER_DIMENSION, CATCH_UP_FROM))
     current = dim.read()
