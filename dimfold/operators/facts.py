@@ -7,36 +7,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _winner_order(df: DataFrame, key: Sequence[str], arrival: str, tiebreak: str) -> list[Column]:
-    """Latest arrival first, then the greatest ``tiebreak`` (NULL lowest); the
-    remaining columns only make the choice among true ties deterministic."""
+def _descending(c: Column, dtype: T.DataType) -> list[Column]:
+    """Sort fields that put the greatest value first and NULL last, ascending."""
+    value = F.unix_micros(c) if isinstance(dtype, T.TimestampType) else c
+    return [c.isNull(), -value]
+
+
+def _winner_key(df: DataFrame, key: Sequence[str], arrival: str, tiebreak: str,
+                extra: Sequence[Column] = ()) -> Column:
+    """A struct whose minimum per key is the winning row: latest arrival, then
+    the greatest ``tiebreak`` (NULL lowest), then the remaining columns in
+    ascending order (NULL first) so true ties resolve the same way every time.
+    The raw arrival and tiebreak values ride at the end."""
     rest = [c for c in df.columns if c not in (*key, arrival, tiebreak)]
-    return [
-        F.col(arrival).desc_nulls_last(),
-        F.col(tiebreak).desc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in rest],
+    fields = [
+        *_descending(F.col(arrival), df.schema[arrival].dataType),
+        *_descending(F.col(tiebreak), df.schema[tiebreak].dataType),
+        *[F.col(c) for c in rest],
+        *extra,
+        F.col(arrival),
+        F.col(tiebreak),
     ]
+    names = ["_a0", "_a1", "_t0", "_t1", *rest, *[f"_x{i}" for i in range(len(extra))], arrival, tiebreak]
+    return F.struct(*[f.alias(n) for f, n in zip(fields, names)])
+
+
+def _key_present(key: Sequence[str]) -> Column:
+    present = F.lit(True)
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    return present
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], arrival: str = "loaded_at",
                    tiebreak: str = "pts") -> DataFrame:
     """One row per key: the latest arrival, then the greatest ``tiebreak``.
 
-    Rows with a NULL key part are dropped. Groups are one key's re-sends, so
-    the window never holds more than a handful of rows.
+    Rows with a NULL key part are dropped. The choice is a grouped minimum of
+    a sort struct, so it combines map-side: a key re-sent any number of times
+    reaches the shuffle as one candidate per map task.
     """
-    w = Window.partitionBy(*key).orderBy(*_winner_order(df, key, arrival, tiebreak))
-    not_null = F.lit(True)
-    for k in key:
-        not_null = not_null & F.col(k).isNotNull()
-    return (
-        df.filter(not_null)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
+    best = (
+        df.filter(_key_present(key))
+        .groupBy(*key)
+        .agg(F.min(_winner_key(df, key, arrival, tiebreak)).alias("_w"))
     )
+    return best.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in df.columns])
 
 
 def fact_status(df: DataFrame, key: Sequence[str], arrival: str = "loaded_at",
@@ -46,24 +65,28 @@ def fact_status(df: DataFrame, key: Sequence[str], arrival: str = "loaded_at",
     Per key the winning row is chosen as in ``latest_per_key``; exactly one
     copy of it is kept, other identical copies are duplicates and every other
     row of the key is superseded. Rows with a NULL key part are invalid.
+
+    Each row gets a row id from its position in the scan; the winner per key
+    is a map-side-combined grouped minimum carrying the id, and rows meet
+    their key's single winner in a join, so neither a hot key nor a pile of
+    identical copies is ever gathered in one window.
     """
-    order = _winner_order(df, key, arrival, tiebreak)
-    w = Window.partitionBy(*key).orderBy(*order)
-    head = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same_as_winner = F.lit(True)
+    rows = df.withColumn("_rid", F.monotonically_increasing_id())
+    valid = rows.filter(_key_present(key))
+    winners = valid.groupBy(*key).agg(
+        F.min(_winner_key(df, key, arrival, tiebreak, extra=[F.col("_rid")])).alias("_w")
+    )
+    joined = valid.join(winners, list(key), "left")
+    same = F.lit(True)
     for c in df.columns:
-        same_as_winner = same_as_winner & F.col(c).eqNullSafe(F.first(c).over(head))
-    null_key = F.lit(False)
-    for k in key:
-        null_key = null_key | F.col(k).isNull()
-    rank = F.row_number().over(w)
+        if c not in key:
+            same = same & F.col(c).eqNullSafe(F.col(f"_w.{c}"))
     status = (
-        F.when(null_key, "invalid")
-        .when(rank == 1, "kept")
-        .when(same_as_winner, "duplicate")
-        .otherwise("superseded")
+        F.when(F.col("_rid") == F.col("_w._x0"), "kept").when(same, "duplicate").otherwise("superseded")
     )
-    return df.withColumn("status", status)
+    labelled = joined.select(*df.columns, status.alias("status"))
+    invalid = rows.filter(~_key_present(key)).select(*df.columns, F.lit("invalid").alias("status"))
+    return labelled.unionByName(invalid)
 
 
 def span_status(df: DataFrame, key: str, period: str, lo: int, hi: int) -> DataFrame:

@@ -76,10 +76,9 @@ def player_replay(spark: SparkSession, root: str) -> PlayerReplay:
     if last_period is None:
         replay = stored.limit(0).select(*PLAYER_COLUMNS)
     else:
-        # One shuffle on the player serves both the per-(player, season)
-        # deduplication and the per-player replay window.
-        by_player = later.repartition("player_name")
-        replay = cumulate_replay(start, clean_player_facts(by_player), start_period, last_period)
+        # Deduplication combines map-side per (player, season) before its
+        # shuffle, so heavily re-sent keys cost one candidate per map task.
+        replay = cumulate_replay(start, clean_player_facts(later), start_period, last_period)
     return PlayerReplay(stored, replay, start_period, last_period)
 
 
