@@ -128,6 +128,38 @@ def snapshots_from_yearly(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bo
     return state.select(*cols)
 
 
+def actor_state_at(credits: DataFrame, at: int, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+    """The rows of the actors table for one year ``at``, without the film list.
+
+    Equal to ``actor_snapshots(...)`` filtered to ``current_year = at``, but
+    computed with one grouped aggregate over the credits up to ``at`` (with
+    map-side combining) instead of a running window over every year.
+    """
+    c = credits_with_id(credits).filter(F.col("year") <= hi)
+    upto = (F.col("year") >= lo) & (F.col("year") <= at)
+    rating = six_digit_decimal(F.col("rating"))
+    agg = c.groupBy("actorid").agg(
+        F.min("actor").alias("actor"),
+        F.min("year").alias("_first"),
+        F.sum(F.when(upto, rating)).alias("rating_sum"),
+        F.count(F.when(upto, F.col("rating"))).alias("rating_count"),
+        F.count(F.when(upto, F.lit(1))).alias("n_films"),
+        F.max(F.when(upto, F.col("year"))).alias("last_credit_year"),
+    )
+    is_active = F.when(F.col("last_credit_year").isNull(), F.lit(None).cast("boolean")).otherwise(
+        F.col("last_credit_year") == at
+    )
+    return agg.filter((F.col("_first") <= at) & F.lit(lo <= at <= hi)).select(
+        "actor",
+        "actorid",
+        _mean(F.col("rating_sum"), F.col("rating_count")).cast("float").alias("avg_rating"),
+        classify_mean(F.col("rating_sum"), F.col("rating_count"), RATING_BANDS).alias("quality_class"),
+        is_active.alias("is_active"),
+        F.lit(at).cast("int").alias("current_year"),
+        F.col("n_films").cast("int").alias("n_films"),
+    )
+
+
 def actor_year_grid(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
     """One row per actor id and year from max(first credit year, lo) through hi."""
     firsts = credits_with_id(credits).groupBy("actorid").agg(F.min("year").alias("_first"))

@@ -116,8 +116,8 @@ def actor_snapshot_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actor_state_2022(spark: SparkSession, root: str) -> DataFrame:
-    t = inputs.actor_table(spark, root, with_films=False)
-    return t.filter(F.col("current_year") == fm.LAST_YEAR).select(
+    t = fm.actor_state_at(inputs.actor_credits(spark, root), fm.LAST_YEAR)
+    return t.select(
         "actorid", "quality_class", "is_active", "avg_rating", "n_films"
     )
 
@@ -141,6 +141,13 @@ def _states(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _states_at(spark: SparkSession, root: str, year: int) -> DataFrame:
+    """Snapshot state of one year, from one grouped aggregate over the credits."""
+    return fm.actor_state_at(inputs.actor_credits(spark, root), year).select(
+        "actor", "actorid", "quality_class", "is_active", "current_year"
+    )
+
+
 def actor_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     versions = scd.scd2_backfill(_states(spark, root), ACTOR_DIMENSION, BACKFILL_THROUGH)
     out = new_location(spark, "actors_scd")
@@ -175,7 +182,7 @@ def actor_scd_catch_up(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_scd_merge_2019(spark: SparkSession, root: str) -> DataFrame:
     stored = inputs.stored_actor_dimension(spark, root)
-    year = _states(spark, root).filter(F.col("current_year") == MERGE_YEAR)
+    year = _states_at(spark, root, MERGE_YEAR)
     merged = scd.scd2_merge(stored, year, ACTOR_DIMENSION, MERGE_YEAR)
     out = new_location(spark, "actors_scd_merge")
     merged.write.parquet(out)
@@ -184,13 +191,13 @@ def actor_scd_merge_2019(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_scd_rebuild_2019(spark: SparkSession, root: str) -> DataFrame:
     stored = inputs.stored_actor_dimension(spark, root)
-    year = _states(spark, root).filter(F.col("current_year") == MERGE_YEAR)
+    year = _states_at(spark, root, MERGE_YEAR)
     return scd.scd2_rebuild(stored, year, ACTOR_DIMENSION, MERGE_YEAR)
 
 
 def actor_scd_diff_2019(spark: SparkSession, root: str) -> DataFrame:
     stored = inputs.stored_actor_dimension(spark, root)
-    year = _states(spark, root).filter(F.col("current_year") == MERGE_YEAR)
+    year = _states_at(spark, root, MERGE_YEAR)
     return scd.scd2_diff(scd.open_versions(stored, ACTOR_DIMENSION, MERGE_YEAR - 1), year, ACTOR_DIMENSION)
 
 

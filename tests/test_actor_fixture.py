@@ -85,3 +85,17 @@ def test_edge_credits(spark):
     assert not any(k[0] == "b2" for k in rows)
     assert rows[("b3", 2000)].quality_class == "star" and rows[("b4", 2000)].quality_class == "bad"
     assert len(rows[("b5", 2000)].films) == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_state_at_equals_snapshot_rows(spark, scale):
+    from compare import spark_rows
+    from conftest import data_dir
+    from dimfold.plans.inputs import actor_credits
+
+    credits = actor_credits(spark, data_dir(scale))
+    full = fm.actor_snapshots(credits, with_films=False)
+    for year in (1970, 1999, 2019, 2022):
+        want = full.filter(F.col("current_year") == year)
+        got = fm.actor_state_at(credits, year).select(*want.columns)
+        assert spark_rows(got) == spark_rows(want), year
