@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import exact_dedup, mixing, packing, token_files
-from dimfold.llm.frames import staged
+from dimfold.llm import exact_dedup, fingerprints, line_dedup, mixing, packing, secrets, token_files
+from dimfold.llm.frames import staged, texts
+from dimfold.llm.neighbours import next_rows
 from dimfold.sources import new_location, read_table
 
 
@@ -63,3 +64,48 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts by kind, all spans, and a digest of
+    those of the first three rules."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.span_list(F.filter("found", lambda x: x["kind"] < 3)), 256).alias("base_sha256"),
+        secrets.span_list(F.col("found")).alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document, of the document with its second half
+    replaced by the start of the next one, and how alike they are."""
+    docs = texts(read_table(spark, root, "documents"))
+    rows, order = next_rows(docs, parts=4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next", F.lit(1), half))
+    rows = rows.withColumn("next", F.lead("text").over(order)).withColumn("n_chars", F.length("text").cast("long"))
+    rows = rows.withColumn("edited", F.when(F.col("extra"), "").otherwise(edited)).drop("next")
+    rows = fingerprints.with_fingerprint(rows, "text", "fingerprint")
+    rows = fingerprints.with_fingerprint(rows, "edited", "edited_fingerprint")
+    rows = rows.select("part", "extra", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint")
+    rows = rows.withColumn("next", F.lead("fingerprint").over(order)).filter(~F.col("extra"))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line, exactly or nearly."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
+    return line_dedup.deduplicate_lines(docs)
