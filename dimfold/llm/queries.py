@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import exact_dedup, fingerprints, line_dedup, mixing, packing, secrets, token_files
+from dimfold.llm import exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, secrets, token_files
 from dimfold.llm.frames import staged, texts
 from dimfold.llm.neighbours import next_rows
 from dimfold.sources import new_location, read_table
@@ -109,3 +109,8 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line, exactly or nearly."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
     return line_dedup.deduplicate_lines(docs)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"))
