@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, secrets, token_files
+from dimfold.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, secrets, token_files, toxicity
 from dimfold.llm.frames import staged, texts
 from dimfold.llm.neighbours import next_rows
 from dimfold.sources import new_location, read_table
 
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -114,3 +116,30 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, root, "documents"))
+
+
+def _fold(folds: int):
+    """Fold of a document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_lexicon(spark: SparkSession, root: str) -> toxicity.Lexicon:
+    """The lexicon learned from the labelled documents outside the held-out fold."""
+    labels = read_table(spark, root, "labels").filter(_fold(3) != 1).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return toxicity.learn_lexicon(docs.join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of all ids is held out from learning."""
+    scores = toxicity.score_documents(read_table(spark, root, "documents"), toxicity_lexicon(spark, root))
+    return scores.select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document; a fifth of all ids is held out from learning."""
+    docs = read_table(spark, root, "documents")
+    model = language.learn_languages(docs.select("doc_id", "text", "lang").filter(_fold(5) != 0))
+    return language.label_documents(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
