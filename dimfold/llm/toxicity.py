@@ -89,8 +89,8 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = 12_000, most_entries: in
 
     About ``most_rows`` documents, chosen by a hash of their ids, are used.
     Word beginnings of 4 to 12 letters count once per document. One is kept if
-    it is much more frequent in toxic documents, unless a shorter one already
-    stands for it. Without toxic or without clean documents the lexicon is empty.
+    it is much more frequent in toxic documents, the longest where several are
+    about as frequent. Without toxic or without clean documents the lexicon is empty.
     """
     rows = labelled.filter("toxic IS NOT NULL AND text IS NOT NULL")
     total = max(1, rows.count())
@@ -114,10 +114,10 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = 12_000, most_entries: in
         )
         chosen: dict[str, tuple[float, int]] = {}
         for r in terms:
-            term = r["term"]
-            covered = any(term[:n] in chosen for n in range(_LEAST_LETTERS, len(term) + 1))
-            looser = any(c.startswith(term) and r["bad"] <= 1.1 * n for c, (_, n) in chosen.items())
-            if not covered and not looser and len(chosen) < most_entries:
+            term, stem = r["term"], next((c for c in chosen if r["term"].startswith(c)), None)
+            if stem and r["bad"] >= 0.9 * chosen[stem][1] and r["weight"] > chosen[stem][0] - 0.2:
+                chosen[term] = (r["weight"], chosen.pop(stem)[1])  # nearly as frequent, and more exact
+            elif not stem and len(chosen) < most_entries:
                 chosen[term] = (r["weight"], r["bad"])
         lexicon = Lexicon(tuple((t, w) for t, (w, _) in sorted(chosen.items())))
         seen = rows.mapInArrow(lambda b: _weights(b, lexicon, "toxic"), "toxic int, weight double, length double").toPandas()
