@@ -46,7 +46,7 @@ class WordMemo:
     at most ``size`` words and starts anew when full. ``text`` is the tokenizer file.
     """
 
-    def __init__(self, text: str, size: int = 500_000):
+    def __init__(self, text: str, size: int = 1_200_000):
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.encode_special_tokens = True
         self.size = size
