@@ -3,7 +3,9 @@
 Lines are compared as sets of words by an exact similarity join. The words of a
 line are ordered from rare to frequent; two lines can only be similar if they
 share a word among the first few, at places that leave room for enough common
-words. Lines that pass are compared in full.
+words. A bitmap with the parity of 64 cells never differs in more bits than two
+lines do in words, which rules out most of the rest. Lines that pass are
+compared in full.
 
 A passage that many documents vary would make a pair for every two of its
 lines. Words with more than ``group`` lines therefore first compare each line
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 
 from dimfold.llm.frames import lower_ascii, staged, texts, words
 
-_FREQUENCY_CELLS = 1 << 16
+_FREQUENCY_CELLS = 1 << 18
+
+_CELLS = [1 << i for i in range(63)] + [-(1 << 63)]
 
 
 def _line_words(line: Column) -> Column:
@@ -57,19 +61,26 @@ def _distinct_lines(docs: DataFrame, share: float, least_words: int) -> tuple[Da
         F.xxhash64("ranked").alias("set1"),
         F.xxhash64(F.lit(1), "ranked").alias("set2"),
         size.alias("n"),
+        F.aggregate("ranked", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.element_at(F.lit(_CELLS), w.bitwiseAND(F.lit(63)).cast("int") + 1))).alias("parity"),
         F.slice("ranked", F.lit(1), size - F.ceil(size * share - 1e-9).cast("int") + 1).alias("rare"),
     )
     lines = staged(lines, "line-sets")
     firsts = lines.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
-    return lines.drop("rare", "n"), lines.join(firsts, ["set1", "set2"]).filter(
+    return lines.drop("rare", "n", "parity"), lines.join(firsts, ["set1", "set2"]).filter(
         (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.pos") == F.col("pos"))
-    ).select(F.struct("doc_id", "pos").alias("line"), "n", "rare")
+    ).select(F.struct("doc_id", "pos").alias("line"), "n", "parity", "rare")
 
 
-def _room(a_n, a_at, b_n, b_at, share: float) -> Column:
+def _room(a: dict[str, Column], b: dict[str, Column], share: float) -> Column:
     """Whether two lines that share a ranked word can still reach the similarity."""
+    a_n, a_at, b_n, b_at = a["n"], a["at"], b["n"], b["at"]
+    different = F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= (a_n + b_n) * ((1 - share) / (1 + share)) + 1e-9
     needed = F.ceil((a_n + b_n) * (share / (1 + share)) - 1e-9)
-    return (F.least(a_n, b_n) >= F.greatest(a_n, b_n) * share - 1e-9) & (F.least(a_n - a_at, b_n - b_at) >= needed)
+    return different & (F.least(a_n, b_n) >= F.greatest(a_n, b_n) * share - 1e-9) & (F.least(a_n - a_at, b_n - b_at) >= needed)
+
+
+def _parts(prefix: str) -> dict[str, Column]:
+    return {k: F.col(prefix + k) for k in ("n", "at", "parity")}
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, share: float) -> DataFrame:
@@ -99,18 +110,18 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, least_words: int = 5, gr
     firsts = lines.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
     copies = lines.join(firsts, ["set1", "set2"]).filter(F.struct("doc_id", "pos") > F.col("first")).select("doc_id", "pos")
 
-    posted = distinct.select("line", "n", F.posexplode("rare").alias("at", "word"))
+    posted = distinct.select("line", "n", "parity", F.posexplode("rare").alias("at", "word"))
     same = Window.partitionBy("word")
-    posted = posted.withColumn("many", F.count("*").over(same)).withColumn("first", F.min(F.struct("line", "n", "at")).over(same))
+    posted = posted.withColumn("many", F.count("*").over(same)).withColumn("first", F.min(F.struct("line", "n", "at", "parity")).over(same))
     posted = posted.filter("many > 1")
     by_first = posted.filter((F.col("many") > group) & (F.col("first.line") < F.col("line"))).filter(
-        _room(F.col("n"), F.col("at"), F.col("first.n"), F.col("first.at"), share)
+        _room(_parts(""), _parts("first."), share)
     )
     few = posted.filter(F.col("many") <= group)
     pairs = _earlier(few, few, share).union(by_first.select("line", F.col("first.line").alias("earlier")))
     near = staged(_similar(docs, pairs, share), "similar-lines")
 
-    crowded = posted.filter(F.col("many") > group).select("line", "n", "at", "word")
+    crowded = posted.filter(F.col("many") > group).select("line", "n", "at", "parity", "word")
     open_lines = crowded.join(near, "line", "left_anti")
     rest = _similar(docs, _earlier(open_lines, crowded, share), share)
     return copies.union(near.union(rest).select("line.doc_id", "line.pos")).distinct()
@@ -118,10 +129,10 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, least_words: int = 5, gr
 
 def _earlier(lines: DataFrame, others: DataFrame, share: float) -> DataFrame:
     """Pairs of lines that share a ranked word and have room for enough others."""
-    others = others.select("word", F.col("line").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("there"))
+    others = others.select("word", F.col("line").alias("earlier"), F.struct("n", "at", "parity").alias("other"))
     return (
         lines.join(others, "word")
-        .filter((F.col("earlier") < F.col("line")) & _room(F.col("n"), F.col("at"), F.col("m"), F.col("there"), share))
+        .filter((F.col("earlier") < F.col("line")) & _room(_parts(""), _parts("other."), share))
         .select("line", "earlier")
     )
 
