@@ -36,9 +36,12 @@ def credits_with_id(credits: DataFrame) -> DataFrame:
 
 
 def yearly_credits(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR,
-                   with_films: bool = True) -> DataFrame:
+                   with_films: bool = True, counted_in: str | None = None) -> DataFrame:
     """One row per actor id and year bucket from ``credits``.
 
+    ``counted_in`` names a column with the year from which a credit counts, if
+    that is not its film year; ``active_year`` then keeps the latest film year.
+
     Credits before ``lo`` fall into the ``lo`` bucket but contribute nothing
     except the actor's existence (an actor first seen before the span starts
     at ``lo`` with an empty history); credits after ``hi`` are ignored.
@@ -54,7 +57,9 @@ def yearly_credits(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR
     ]
     if with_films:
         aggs.append(F.array_sort(F.collect_list(F.when(in_span, film_item()))).alias("year_films"))
-    return c.groupBy("actorid", F.greatest(F.col("year"), F.lit(lo)).alias("year")).agg(*aggs)
+    if counted_in:
+        aggs.append(F.max(F.when(in_span, F.col("year"))).alias("active_year"))
+    return c.groupBy("actorid", F.greatest(F.col(counted_in or "year"), F.lit(lo)).alias("year")).agg(*aggs)
 
 
 def running_state(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bool = True) -> DataFrame:
@@ -66,6 +71,7 @@ def running_state(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bool = Tru
     w = Window.partitionBy("actorid").orderBy("year")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("actorid")
+    active = F.col("active_year") if "active_year" in yearly.columns else F.when(F.col("n_credits") > 0, F.col("year"))
     cols = [
         F.min("actor").over(whole).alias("actor"),
         F.col("actorid"),
@@ -74,7 +80,7 @@ def running_state(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bool = Tru
         F.sum("rating_sum").over(upto).alias("rating_sum"),
         F.sum("rating_count").over(upto).alias("rating_count"),
         F.sum("n_credits").over(upto).alias("n_films"),
-        F.max(F.when(F.col("n_credits") > 0, F.col("year"))).over(upto).alias("last_credit_year"),
+        F.max(active).over(upto).alias("last_credit_year"),
     ]
     if with_films:
         cols.append(F.flatten(F.collect_list("year_films").over(upto)).alias("films"))
@@ -105,6 +111,7 @@ def merge_yearly(parts: DataFrame) -> DataFrame:
         F.sum("n_credits").alias("n_credits"),
         F.sum("rating_sum").alias("rating_sum"),
         F.sum("rating_count").alias("rating_count"),
+        F.max("active_year").alias("active_year"),
     )
 
 

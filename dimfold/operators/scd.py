@@ -119,7 +119,7 @@ def scd2_rebuild(scd: DataFrame, snapshot: DataFrame, spec: DimensionSpec, at: i
     """
     prior = at - 1
     stamped = scd.filter(F.col(spec.stamp) == prior)
-    historical = stamped.filter(F.col(spec.end) != prior).select(
+    historical = stamped.filter(F.col(spec.end) < prior).select(
         *spec.labels, *spec.key, *spec.tracked, spec.start, spec.end
     )
     o = stamped.filter(F.col(spec.end) == prior).select(

@@ -61,10 +61,13 @@ class PlayerReplay:
         return self.stored.filter(F.col("current_season") == self.start_period)
 
 
-def player_replay(spark: SparkSession, root: str) -> PlayerReplay:
-    """Replay every season after the latest stored one through the last fact season."""
+def player_replay(spark: SparkSession, root: str, through: int | None = None) -> PlayerReplay:
+    """Replay every season after the latest stored one through the last fact
+    season, or ``through`` if that is earlier; later facts are not read."""
     stored = stored_players(spark, root)
     facts = player_facts(spark, root)
+    if through is not None:
+        facts = facts.filter(F.col("season") <= through)
     start_period = scalar(stored, F.max("current_season"))
     last_period = scalar(facts, F.max("season"))
     start_period = None if start_period is None else int(start_period)

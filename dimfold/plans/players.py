@@ -22,7 +22,7 @@ from dimfold.operators.integrity import assert_unique_key, key_violations, versi
 from dimfold.operators.sketches import approx_quantiles
 from dimfold.plans import inputs
 from dimfold.schemas import PLAYER_ATTRIBUTES, PLAYER_SEASONS, PLAYERS
-from dimfold.sources import conform, list_partition_values, new_location, read_partition, write_partitions
+from dimfold.sources import conform, list_partition_values, new_location, read_partition, seed_partitions, write_partitions
 from dimfold.spec import PLAYER_DIMENSION
 
 SNAPSHOT_KEY = ("player_name", "current_season")
@@ -96,9 +96,14 @@ def next_season_slice(spark: SparkSession, root: str) -> DataFrame:
 
 # --- cumulative snapshots --------------------------------------------------
 
+def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
+    """The players table at ``table``, in its declared columns; no rows when nothing was written."""
+    return spark.read.schema(PLAYERS).parquet(table).select(*cum.PLAYER_COLUMNS)
+
+
 def _checked_write(df: DataFrame, path: str) -> DataFrame:
     write_checked(df, SNAPSHOT_KEY, lambda d: write_partitions(d, path, "current_season"), "players")
-    return df.sparkSession.read.parquet(path)
+    return read_snapshots(df.sparkSession, path)
 
 
 def player_snapshot_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -118,10 +123,9 @@ def load_next_season(spark: SparkSession, facts: DataFrame, table: str, last_per
     dynamic overwrite, so a rerun after a stop replaces a partial attempt.
     ``initial`` seeds an empty table.
     """
+    if initial is not None:
+        seed_partitions(initial.select(*cum.PLAYER_COLUMNS), table, "current_season")
     done = list_partition_values(spark, table, "current_season")
-    if not done and initial is not None:
-        write_partitions(initial.select(*cum.PLAYER_COLUMNS), table, "current_season")
-        done = list_partition_values(spark, table, "current_season")
     if done:
         latest = done[-1]
         t = latest + 1
@@ -134,7 +138,7 @@ def load_next_season(spark: SparkSession, facts: DataFrame, table: str, last_per
         previous = spark.createDataFrame([], PLAYERS)
     if last_period is not None and t > last_period:
         return None
-    incoming = facts.filter(F.col("season") == t)
+    incoming = conform(facts, PLAYER_SEASONS).filter(F.col("season") == t)
     if not facts_are_clean:
         incoming = inputs.clean_player_facts(incoming)
     step = cum.cumulate_step(previous, incoming, t).select(*cum.PLAYER_COLUMNS)
@@ -144,11 +148,13 @@ def load_next_season(spark: SparkSession, facts: DataFrame, table: str, last_per
 
 def player_season_load(spark: SparkSession, root: str) -> DataFrame:
     """One incremental season load on top of the stored table."""
+    stored = inputs.stored_players(spark, root)
+    latest = cum.scalar(stored, F.max("current_season"))
     table = new_location(spark, "players_table")
+    # the stored table stays where it is: a step reads only its latest season
     t = load_next_season(spark, inputs.player_facts(spark, root), table,
-                         initial=inputs.stored_players(spark, root))
-    df = spark.read.parquet(table)
-    return df.filter(F.col("current_season") == t).select(*cum.PLAYER_COLUMNS)
+                         initial=stored.filter(F.col("current_season") == latest))
+    return read_snapshots(spark, table).filter(F.col("current_season") == t)
 
 
 def load_all_seasons(spark: SparkSession, facts: DataFrame, table: str, initial: DataFrame | None = None) -> DataFrame:
@@ -159,20 +165,20 @@ def load_all_seasons(spark: SparkSession, facts: DataFrame, table: str, initial:
     snapshot partition the previous round committed: the plan stays one step
     deep, and a restart resumes at the first season not completely written.
     """
-    last = cum.scalar(facts, F.max("season"))
-    if last is None:
-        return spark.read.parquet(table).select(*cum.PLAYER_COLUMNS)
+    facts = conform(facts, PLAYER_SEASONS)
+    if initial is not None:
+        seed_partitions(initial.select(*cum.PLAYER_COLUMNS), table, "current_season")
     done = list_partition_values(spark, table, "current_season")
-    if not done and initial is not None:
-        write_partitions(initial.select(*cum.PLAYER_COLUMNS), table, "current_season")
-        done = list_partition_values(spark, table, "current_season")
+    last = cum.scalar(facts, F.max("season"))
+    if last is None or done and int(last) <= done[-1]:
+        return read_snapshots(spark, table)
     pending = facts if not done else facts.filter(F.col("season") > done[-1])
     staged = new_location(spark, "players_facts_by_season")
     write_partitions(inputs.clean_player_facts(pending), staged, "season")
-    clean = spark.read.parquet(staged)
+    clean = spark.read.schema(PLAYER_SEASONS).parquet(staged)
     while load_next_season(spark, clean, table, int(last), facts_are_clean=True) is not None:
         pass
-    return spark.read.parquet(table).select(*cum.PLAYER_COLUMNS)
+    return read_snapshots(spark, table)
 
 
 def player_season_load_all(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +289,7 @@ def players_is_active_backfill(spark: SparkSession, root: str) -> DataFrame:
     ).select(*[f.name for f in PLAYERS.fields])
     out = new_location(spark, "players_active")
     write_partitions(updated, out, "current_season")
-    return spark.read.parquet(out).select(*[f.name for f in PLAYERS.fields])
+    return spark.read.schema(PLAYERS).parquet(out).select(*[f.name for f in PLAYERS.fields])
 
 
 # --- history queries -------------------------------------------------------
@@ -301,7 +307,8 @@ def player_history_endpoints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_top_improvers(spark: SparkSession, root: str) -> DataFrame:
-    return hist.top_improvers(inputs.player_replay(spark, root).replay, IMPROVERS_SEASON)
+    replay = inputs.player_replay(spark, root, through=IMPROVERS_SEASON).replay
+    return hist.top_improvers(replay, IMPROVERS_SEASON)
 
 
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:

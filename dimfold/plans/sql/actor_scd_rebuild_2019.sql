@@ -2,7 +2,7 @@
 WITH s AS (SELECT * FROM actor_snap WHERE current_year = 2019),
 d AS (SELECT * FROM actors_scd WHERE current_year = 2018),
 o AS (SELECT * FROM d WHERE end_year = 2018)
-SELECT actor, actorid, quality_class, is_active, start_year, end_year FROM d WHERE end_year <> 2018
+SELECT actor, actorid, quality_class, is_active, start_year, end_year FROM d WHERE end_year < 2018
 UNION ALL
 SELECT o.actor, o.actorid, o.quality_class, o.is_active, o.start_year,
        CASE WHEN s.actorid IS NOT NULL AND s.quality_class IS NOT DISTINCT FROM o.quality_class

@@ -6,6 +6,7 @@ from dimfold.sources.store import (
     new_location,
     path_exists,
     read_partition,
+    seed_partitions,
     work_dir,
     write_partitions,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "path_exists",
     "read_partition",
     "read_table",
+    "seed_partitions",
     "table_path",
     "work_dir",
     "write_partitions",

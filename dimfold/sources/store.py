@@ -83,6 +83,20 @@ def write_partitions(df: DataFrame, path: str, period: str) -> None:
     )
 
 
+def seed_partitions(df: DataFrame, path: str, period: str) -> None:
+    """Copy ``df`` into the table at ``path`` once, as its first partitions.
+
+    The copy counts only when the marker written after it exists, so one that
+    stopped half way is done again; partitions of other periods stay.
+    """
+    spark, marker = df.sparkSession, f"{path.rstrip('/')}/_SEEDED"
+    if path_exists(spark, marker):
+        return
+    write_partitions(df, path, period)
+    fs, p = _fs(spark, marker)
+    fs.create(p, True).close()
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -1,8 +1,10 @@
 """The actor type-2 dimension kept current from a feed of film credits.
 
-Year ``y`` closes when the first credit of a later year arrives; credits of
-``y`` that arrive after that are set aside. Each batch adds the per-actor,
-per-year aggregates of its counted credits to the job state; when years
+Year ``y`` closes when the first credit of a later year arrives. A credit of
+``y`` that arrives after that counts from the latest year open by then: closed
+years stay as they were applied, later totals include it, and for activity it
+keeps its film year. Each batch adds the per-actor, per-year aggregates of its
+credits to the job state; when years
 close, their snapshot states are derived from those aggregates (running
 exact rating totals, class and activity) and applied to the dimension with
 the multi-year catch-up, as a new version of the dimension table.
@@ -21,7 +23,7 @@ from dimfold.operators.integrity import assert_unique_key
 from dimfold.schemas import ACTOR_FILMS
 from dimfold.sources import VersionedTable
 from dimfold.spec import ACTOR_DIMENSION
-from dimfold.streaming.lateness import _first_arrivals_schema, flag_late
+from dimfold.streaming.lateness import _first_arrivals_schema
 from dimfold.streaming.runner import BatchState, read_feed, run_until_caught_up
 
 YEARLY = T.StructType([
@@ -31,9 +33,22 @@ YEARLY = T.StructType([
     T.StructField("n_credits", T.LongType()),
     T.StructField("rating_sum", T.DecimalType(30, 10)),
     T.StructField("rating_count", T.LongType()),
+    T.StructField("active_year", T.IntegerType()),
 ])
 
 
+def counted_from(credits: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add ``counted_in``: the film year, or the latest year open when the credit arrived if that is later.
+
+    ``firsts`` has the first arrivals of each year, a few rows per year.
+    """
+    opened = firsts.groupBy("period").agg(F.min("first_at").alias("first_at"))
+    opened = opened.agg(F.collect_list(F.struct("period", "first_at")).alias("opened")).scalar()
+    by_then = F.filter(F.col("_opened"), lambda o: o["first_at"] <= F.col("loaded_at"))
+    latest = F.array_max(F.transform(by_then, lambda o: o["period"]))
+    return credits.withColumn("_opened", opened).withColumn("counted_in", F.greatest("year", latest)).drop("_opened")
+
+
 def stream_dimension(spark: SparkSession, feed_path: str, dimension: VersionedTable, work: str,
                      lo: int = fm.FIRST_YEAR, hi: int = fm.LAST_YEAR,
                      files_per_batch: int | None = None) -> DataFrame:
@@ -59,12 +74,9 @@ def stream_dimension(spark: SparkSession, feed_path: str, dimension: VersionedTa
         mine = batch.groupBy(F.col("year").alias("period")).agg(F.min("loaded_at").alias("first_at"))
         state.write("first_arrivals", mine, batch_id)
         firsts = state.read("first_arrivals", firsts_schema).select("period", "first_at")
-        flagged = flag_late(batch, firsts, "year", "loaded_at", 1, inclusive=True)
-        counted = flagged.filter(~F.col("is_late")).drop("is_late")
-        state.write("yearly", fm.yearly_credits(counted, lo, hi, with_films=False).select(*YEARLY.fieldNames()),
-                    batch_id)
-        state.write("ignored", flagged.filter("is_late").groupBy("year").agg(F.count(F.lit(1)).alias("n_ignored")),
-                    batch_id)
+        counted = counted_from(batch, firsts)
+        yearly = fm.yearly_credits(counted, lo, hi, with_films=False, counted_in="counted_in")
+        state.write("yearly", yearly.select(*YEARLY.fieldNames()), batch_id)
         latest_seen = scalar(firsts, F.max("period"))
         if latest_seen is not None:
             apply_closed(int(latest_seen) - 1)

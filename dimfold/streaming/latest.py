@@ -56,7 +56,7 @@ def profile_stream(spark: SparkSession, feed_path: str, schema: T.StructType, ke
     def summarize(df: DataFrame) -> DataFrame:
         return df.groupBy(key).agg(
             F.max(period).alias("last_season"),
-            F.array_distinct(F.collect_list(period)).alias("_periods"),
+            F.collect_set(period).alias("_periods"),
             *[
                 F.max(F.when(F.col(a).isNotNull(), F.struct(arrival, period, a))).alias(f"_{a}")
                 for a in attributes

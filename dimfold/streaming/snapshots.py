@@ -18,7 +18,7 @@ from dimfold.operators.cumulative import PLAYER_COLUMNS, cumulate_step, scalar
 from dimfold.operators.facts import latest_per_key
 from dimfold.operators.integrity import write_checked
 from dimfold.schemas import PLAYER_SEASONS, PLAYERS
-from dimfold.sources import list_partition_values, read_partition, write_partitions
+from dimfold.sources import list_partition_values, read_partition, seed_partitions, write_partitions
 from dimfold.streaming.lateness import _first_arrivals_schema, flag_late
 from dimfold.streaming.runner import BatchState, read_feed, run_until_caught_up
 
@@ -33,8 +33,8 @@ def stream_snapshot_table(spark: SparkSession, feed_path: str, stored: DataFrame
     ignored_schema = T.StructType([T.StructField("season", T.IntegerType()), T.StructField("n_ignored", T.LongType())])
     stored_last = None if stored is None else scalar(stored, F.max("current_season"))
     stored_last = None if stored_last is None else int(stored_last)
-    if not list_partition_values(spark, table, "current_season") and stored is not None:
-        write_partitions(stored.select(*PLAYER_COLUMNS), table, "current_season")
+    if stored is not None:
+        seed_partitions(stored.select(*PLAYER_COLUMNS), table, "current_season")
 
     def counted_facts() -> DataFrame:
         return state.read("counted", PLAYER_SEASONS).select(*[f.name for f in PLAYER_SEASONS.fields])
@@ -80,7 +80,7 @@ def stream_snapshot_table(spark: SparkSession, feed_path: str, stored: DataFrame
     last = scalar(state.read("first_arrivals", firsts_schema), F.max("period"))
     if last is not None:
         close_through(int(last))
-    out = spark.read.parquet(table).select(*PLAYER_COLUMNS)
+    out = spark.read.schema(PLAYERS).parquet(table).select(*PLAYER_COLUMNS)
     return out if stored_last is None else out.filter(F.col("current_season") > stored_last)
 
 
