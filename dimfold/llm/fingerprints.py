@@ -1,9 +1,9 @@
 """Document fingerprints by one-permutation MinHash.
 
 Every shingle is hashed once; the top bits of the hash choose a bin, which
-keeps its smallest value. An empty bin borrows from a filled one that a hash of
-the two bin numbers picks, so equal sets borrow alike and the estimate stays
-unbiased. Only the low eight bits of each bin are stored, as two hexadecimal
+keeps its smallest value. An empty bin tries other bins in an order drawn from
+its own number and borrows from the first filled one, so equal sets borrow alike
+and the estimate stays unbiased. Only the low eight bits of each bin are stored, as two hexadecimal
 digits, and the likeness is corrected for chance matches.
 """
 
@@ -16,6 +16,8 @@ from dimfold.llm.frames import lower_ascii, words
 
 BIN_BITS, WORDS = 7, 5
 BINS = 1 << BIN_BITS
+#: Bins an empty one tries before it ranks all filled ones; only short texts get that far.
+TRIES = 12
 
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -37,8 +39,10 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     df = df.withColumn("__filled", F.map_from_arrays(F.transform("__least", which), F.col("__least")))
 
     def value(i: Column) -> Column:
-        lender = F.array_min(F.transform("__least", lambda x: F.struct(F.xxhash64(i, which(x)), x.alias("lent"))))["lent"]
-        return F.lpad(F.hex(F.coalesce(F.col("__filled")[i], lender).bitwiseAND(F.lit(255))), 2, "0")
+        filled = F.col("__filled")
+        tried = [filled[F.pmod(F.xxhash64(i, F.lit(k)), F.lit(BINS)).cast("int")] for k in range(TRIES)]
+        ranked = F.array_min(F.transform("__least", lambda x: F.struct(F.xxhash64(i, which(x)), x.alias("lent"))))["lent"]
+        return F.lpad(F.hex(F.coalesce(filled[i], *tried, ranked).bitwiseAND(F.lit(255))), 2, "0")
 
     joined = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), value), "")
     return df.withColumn(name, F.lower(joined)).drop("__words", "__sorted", "__least", "__filled")
