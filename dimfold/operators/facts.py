@@ -66,12 +66,14 @@ def fact_status(df: DataFrame, key: Sequence[str], arrival: str = "loaded_at",
     copy of it is kept, other identical copies are duplicates and every other
     row of the key is superseded. Rows with a NULL key part are invalid.
 
-    Each row gets a row id from its position in the scan; the winner per key
-    is a map-side-combined grouped minimum carrying the id, and rows meet
-    their key's single winner in a join, so neither a hot key nor a pile of
-    identical copies is ever gathered in one window.
+    Each row gets an id, and the numbered rows are written once to the
+    checkpoint folder, so that both uses below see the same ids whatever
+    ``df`` is made of. The winner per key is a map-side-combined grouped
+    minimum carrying the id, and rows meet their key's single winner in a
+    join, so neither a hot key nor a pile of identical copies is ever gathered
+    in one window.
     """
-    rows = df.withColumn("_rid", F.monotonically_increasing_id())
+    rows = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     valid = rows.filter(_key_present(key))
     winners = valid.groupBy(*key).agg(
         F.min(_winner_key(df, key, arrival, tiebreak, extra=[F.col("_rid")])).alias("_w")
@@ -100,32 +102,16 @@ def span_status(df: DataFrame, key: str, period: str, lo: int, hi: int) -> DataF
     return df.withColumn("status", status)
 
 
-def first_arrival_from(df: DataFrame, period: str, arrival: str) -> DataFrame:
-    """For every integer ``_from`` between the smallest and largest period: the
-    first arrival among rows whose period is ``>= _from`` (``_first_from``).
+def period_close_times(df: DataFrame, period: str, arrival: str, bound: int = 1) -> DataFrame:
+    """Per period present, except NULL: ``opened_at`` = first arrival of any
+    period at least ``bound`` greater (NULL if there is none).
 
-    Built from a per-period summary, so its size is the span of periods, not
-    the number of facts; the ordered pass over it is tiny.
+    The facts are read once and reduced to a row per period. The ordered pass
+    sees only those rows, so a stray period far from the others costs nothing.
     """
-    firsts = df.groupBy(period).agg(F.min(arrival).alias("_first"))
-    span = df.agg(F.min(period).alias("_lo"), F.max(period).alias("_hi")).select(
-        F.explode(F.sequence("_lo", "_hi")).alias("_from")
-    )
-    suffix = Window.orderBy(F.col("_from").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        span.join(firsts, span["_from"] == firsts[period], "left")
-        .select("_from", F.min("_first").over(suffix).alias("_first_from"))
-    )
-
-
-def period_close_times(df: DataFrame, period: str, arrival: str) -> DataFrame:
-    """Per period ``p`` present: ``opened_at`` = first arrival of any greater
-    period (NULL for the greatest)."""
-    opens = first_arrival_from(df, period, arrival)
-    periods = df.select(period).distinct()
-    return periods.join(opens, opens["_from"] == periods[period] + 1, "left").select(
-        period, F.col("_first_from").alias("opened_at")
-    )
+    firsts = df.filter(F.col(period).isNotNull()).groupBy(period).agg(F.min(arrival).alias("_first"))
+    later = Window.orderBy(F.col(period).cast("long")).rangeBetween(bound, Window.unboundedFollowing)
+    return firsts.select(period, F.min("_first").over(later).alias("opened_at"))
 
 
 def late_rows(df: DataFrame, period: str, arrival: str) -> DataFrame:
@@ -136,18 +122,3 @@ def late_rows(df: DataFrame, period: str, arrival: str) -> DataFrame:
     """
     closes = period_close_times(df, period, arrival)
     return df.join(closes, period, "inner").filter(F.col(arrival) > F.col("opened_at"))
-
-
-def lateness_flags(df: DataFrame, period: str, arrival: str, bound: int) -> DataFrame:
-    """Add ``is_late``: some row with a strictly earlier arrival has a period
-    ``>= own period + bound``."""
-    opens = first_arrival_from(df, period, arrival)
-    periods = df.select(period).distinct()
-    thresholds = periods.join(opens, opens["_from"] == periods[period] + bound, "left").select(
-        period, F.col("_first_from").alias("_threshold")
-    )
-    return (
-        df.join(thresholds, period, "left")
-        .withColumn("is_late", F.coalesce(F.col(arrival) > F.col("_threshold"), F.lit(False)))
-        .drop("_threshold")
-    )

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from dimfold.operators.facts import fact_status, latest_per_key
+from dimfold.operators.facts import fact_status, late_rows, latest_per_key, period_close_times
 from dimfold.operators.films import actor_snapshots
 from dimfold.schemas import ACTOR_FILMS, PLAYER_SEASONS
 
@@ -49,3 +49,23 @@ def test_actor_snapshots_with_hot_actor(spark):
     last = snaps.filter((F.col("actorid") == "a0") & (F.col("current_year") == 2022)).first()
     assert last["n_films"] == 600 and last["quality_class"] == "good" and last["is_active"] is False
     assert snaps.filter(F.col("actorid") == "a0").count() == 2022 - 1990 + 1
+
+
+def test_status_of_shuffled_rows(spark):
+    """Ids given after a shuffle still leave exactly one kept row per key."""
+    rows = made_up_seasons()
+    df = spark.createDataFrame(rows, PLAYER_SEASONS).repartition(7)
+    got = fact_status(df, ["player_name", "season"])
+    kept = got.filter("status = 'kept'").groupBy("player_name", "season").count().collect()
+    assert len(kept) == len({(r[0], r[7]) for r in rows}) and {r["count"] for r in kept} == {1}
+
+
+def test_late_rows_with_a_stray_period(spark):
+    """A mistyped period far from the others closes them, but costs no row per year between."""
+    day = lambda n: T0 + dt.timedelta(days=n)
+    rows = [(2000, day(0)), (2000, day(3)), (2001, day(2)), (2001, day(9)), (2_000_000_000, day(5)), (None, day(1))]
+    df = spark.createDataFrame(rows, "season int, loaded_at timestamp")
+    closes = {r["season"]: r["opened_at"] for r in period_close_times(df, "season", "loaded_at").collect()}
+    assert closes == {2000: day(2), 2001: day(5), 2_000_000_000: None}
+    late = late_rows(df, "season", "loaded_at").collect()
+    assert sorted((r["season"], r["loaded_at"]) for r in late) == [(2000, day(3)), (2001, day(9))]
