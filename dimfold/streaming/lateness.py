@@ -8,10 +8,11 @@ everything seen so far, which in an arrival-ordered feed is final.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimfold.operators.facts import period_close_times
 from dimfold.sources import new_location
 from dimfold.streaming.runner import BatchState, read_feed, run_until_caught_up
 
@@ -27,15 +28,8 @@ def flag_late(batch: DataFrame, firsts: DataFrame, period: str, arrival: str, bo
     A row is late when it arrived after (``inclusive``: at or after) the first
     arrival of any period ``>= own period + bound``.
     """
-    span = firsts.agg(F.min("period").alias("lo"), F.max("period").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("q")
-    )
-    per = firsts.groupBy("period").agg(F.min("first_at").alias("first_at"))
-    suffix = Window.orderBy(F.col("q").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    opens = span.join(per, span["q"] == per["period"], "left").select(
-        "q", F.min("first_at").over(suffix).alias("open_at")
-    )
-    thresholds = opens.select((F.col("q") - bound).alias(period), F.col("open_at").alias("_threshold"))
+    opens = period_close_times(firsts, "period", "first_at", bound)
+    thresholds = opens.select(F.col("period").alias(period), F.col("opened_at").alias("_threshold"))
     return (
         batch.join(thresholds, period, "left")
         .withColumn("is_late", F.coalesce(
