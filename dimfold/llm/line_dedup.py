@@ -46,10 +46,14 @@ def _frequencies(docs: DataFrame) -> DataFrame:
     return cells.agg(F.transform(F.sort_array(F.collect_list("x")), lambda x: F.least(x["n"], F.lit(1 << 30))).alias("n"))
 
 
-def _distinct_lines(docs: DataFrame, share: float, least_words: int) -> tuple[DataFrame, DataFrame]:
-    """Places of all lines with the set they hold, and the first line of each set with its rare words."""
+def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """Places of all lines with the set they hold, and the first line of each set with its rare words.
+
+    The second leaves out sets so small that one word more or less takes them
+    below ``share``: only the same set is similar to them.
+    """
     frequency = staged(_frequencies(docs), "word-frequencies").scalar()
-    lines = _lines(docs).select("doc_id", "pos", _line_words(F.col("line")).alias("words")).filter(F.size("words") >= least_words)
+    lines = _lines(docs).select("doc_id", "pos", _line_words(F.col("line")).alias("words")).filter(F.size("words") > 0)
     rarity = lambda w: F.shiftleft(F.get(F.col("n"), F.pmod(F.hash(w), F.lit(_FREQUENCY_CELLS))).cast("long"), 32).bitwiseOR(
         F.hash(w).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
     )
@@ -66,7 +70,8 @@ def _distinct_lines(docs: DataFrame, share: float, least_words: int) -> tuple[Da
     )
     lines = staged(lines, "line-sets")
     firsts = lines.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
-    return lines.drop("rare", "n", "parity"), lines.join(firsts, ["set1", "set2"]).filter(
+    varied = lines.filter(F.col("n") >= (F.col("n") + 1) * share - 1e-9)
+    return lines.drop("rare", "n", "parity"), varied.join(firsts, ["set1", "set2"]).filter(
         (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.pos") == F.col("pos"))
     ).select(F.struct("doc_id", "pos").alias("line"), "n", "parity", "rare")
 
@@ -99,14 +104,14 @@ def _similar(docs: DataFrame, pairs: DataFrame, share: float) -> DataFrame:
     return both.filter(common >= (F.size("a") + F.size("b") - common) * share - 1e-9).select("line").distinct()
 
 
-def repeated_lines(docs: DataFrame, share: float = 0.8, least_words: int = 5, group: int = 64) -> DataFrame:
+def repeated_lines(docs: DataFrame, share: float = 0.8, group: int = 64) -> DataFrame:
     """Lines with an earlier line whose words are at least ``share`` the same (Jaccard).
 
     Earlier means a smaller id, or a smaller place in the same document. Takes
     ``doc_id`` and ``text`` and returns ``doc_id`` and ``pos`` (from 0). Lines
-    of fewer than ``least_words`` distinct words are left alone.
+    without a word are left alone.
     """
-    lines, distinct = _distinct_lines(docs, share, least_words)
+    lines, distinct = _distinct_lines(docs, share)
     firsts = lines.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
     copies = lines.join(firsts, ["set1", "set2"]).filter(F.struct("doc_id", "pos") > F.col("first")).select("doc_id", "pos")
 
