@@ -40,10 +40,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat, drop or cut documents so that sources meet their target weights."""
-    sizes = staged(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-sizes")
-    served = mixing.fair_mix(sizes, SOURCE_WEIGHTS).select("doc_id", "taken", (F.col("taken") < F.col("size")).alias("cut"))
+    # ids can be NULL or repeat; written once, a row's number stays the same in both reads
+    rows = docs.withColumn("size", mixing.word_count(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
+    rows = staged(rows, "numbered-documents")
+    turn = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id")
+    served = mixing.fair_mix(rows.select(turn, "row", "source", "size"), SOURCE_WEIGHTS, keys=("row",))
+    served = served.select("row", "taken", (F.col("taken") < F.col("size")).alias("cut"))
     start = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("taken").cast("int")), " ")
-    mixed = docs.join(served, "doc_id")
+    mixed = rows.join(served, "row")
     return _with_text(mixed, F.when(F.col("cut"), start).otherwise(F.col("text"))).select(docs.columns)
 
 

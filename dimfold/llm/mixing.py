@@ -40,7 +40,7 @@ def source_targets(sizes: DataFrame, weights: list[float], budget: float, rounds
     )
 
 
-def fair_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, rounds: int = 2, seed: int = 7) -> DataFrame:
+def fair_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, rounds: int = 2, seed: int = 7, keys: tuple[str, ...] = ()) -> DataFrame:
     """Serve documents (``doc_id``, ``source``, ``size``) until the budget is spent.
 
     Returns one row per document and round that is served, sorted by
@@ -48,10 +48,12 @@ def fair_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, rounds:
     ``round`` (from 0) and ``taken`` words. Documents being served at the end
     are cut, so each source meets its target to the word. The order depends on
     ids and ``seed`` alone. NULL sources form one source, empty documents take
-    nothing and are never served, and no rows give no rows.
+    nothing and are never served, and no rows give no rows. Columns named in
+    ``keys`` tell rows of one id apart and are returned as well.
     """
+    ids = ["doc_id", *keys]
     cut = F.xxhash64(F.lit(seed), "doc_id")
-    queue = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), cut.alias("turn"))
+    queue = docs.select(*ids, "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), cut.alias("turn"))
     queue = queue.withColumn("slice", F.pmod(F.shiftrightunsigned("turn", 52), F.lit(_SLICES)).cast("int"))
     slices = queue.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     in_source = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,11 +62,11 @@ def fair_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, rounds:
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     starts = slices.select("source", "slice", F.coalesce(F.sum("words").over(in_source), F.lit(0)).alias("before"))
     starts = starts.join(targets, same(starts, targets)).select(starts["source"], "slice", "before", "source_size", "target")
-    in_slice = Window.partitionBy("source", "slice").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("source", "slice").orderBy("turn", *ids).rowsBetween(Window.unboundedPreceding, -1)
     queue = queue.withColumn("within", F.coalesce(F.sum("size").over(in_slice), F.lit(0)))
     served = (
         queue.join(starts, same(queue, starts) & (queue["slice"] == starts["slice"]))
-        .select("doc_id", queue["source"], "size", "source_size", "target", (F.col("before") + F.col("within")).alias("start"))
+        .select(*ids, queue["source"], "size", "source_size", "target", (F.col("before") + F.col("within")).alias("start"))
         .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
         .withColumn("start", F.col("start") + F.col("round") * F.col("source_size"))
         .withColumn("taken", F.greatest(F.lit(0), F.least("size", F.floor("target") - F.col("start"))).cast("long"))
@@ -72,9 +74,9 @@ def fair_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, rounds:
         .withColumn("finish", (F.col("start") + F.col("size")) / F.col("target"))
     )
     return (
-        served.repartitionByRange("finish", "doc_id")
-        .sortWithinPartitions("finish", "doc_id")
-        .select("doc_id", "source", "size", "source_size", "target", "round", "taken", "finish")
+        served.repartitionByRange("finish", *ids)
+        .sortWithinPartitions("finish", *ids)
+        .select(*ids, "source", "size", "source_size", "target", "round", "taken", "finish")
     )
 
 
