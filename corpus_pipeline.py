@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimfold.llm import line_dedup, mixing, near_dedup, packing, toxicity
-from dimfold.llm.frames import staged, words
+from dimfold.llm.frames import staged
 from dimfold.llm.queries import SOURCE_WEIGHTS, TOXIC, tokenizer_file, toxicity_lexicon
 from dimfold.sources import read_table
 
@@ -46,9 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     turn = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id")
     served = mixing.fair_mix(rows.select(turn, "row", "source", "size"), SOURCE_WEIGHTS, keys=("row",))
     served = served.select("row", "taken", (F.col("taken") < F.col("size")).alias("cut"))
-    start = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("taken").cast("int")), " ")
     mixed = rows.join(served, "row")
-    return _with_text(mixed, F.when(F.col("cut"), start).otherwise(F.col("text"))).select(docs.columns)
+    return _with_text(mixed, F.when(F.col("cut"), mixing.first_words(F.col("text"), F.col("taken"))).otherwise(F.col("text"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -83,3 +83,8 @@ def fair_mix(docs: DataFrame, weights: list[float], budget: float = 1.5, rounds:
 def word_count(text: Column) -> Column:
     """Words of a text; zero for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def first_words(text: Column, count: Column) -> Column:
+    """``text`` up to the end of its word number ``count``, white space as it is."""
+    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), count.cast("int")), "")
