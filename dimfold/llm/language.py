@@ -42,7 +42,7 @@ def features(word: str) -> list[int]:
         parts.add("^" + word[:n])
         parts.add("$" + word[-n:])
     for n in (2, 3):
-        parts.update(edged[i : i + n] for i in range(min(len(edged), 40) - n + 1))
+        parts.update(edged[i : i + n] for i in range(len(edged) - n + 1))
     return [zlib.crc32(p.encode()) % FEATURES for p in parts]
 
 
