@@ -15,7 +15,7 @@ all earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimfold.llm.frames import lower_ascii, staged, texts, words
@@ -69,11 +69,11 @@ def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame
         F.slice("ranked", F.lit(1), size - F.ceil(size * share - 1e-9).cast("int") + 1).alias("rare"),
     )
     lines = staged(lines, "line-sets")
-    firsts = lines.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
     varied = lines.filter(F.col("n") >= (F.col("n") + 1) * share - 1e-9)
-    return lines.drop("rare", "n", "parity"), varied.join(firsts, ["set1", "set2"]).filter(
-        (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.pos") == F.col("pos"))
-    ).select(F.struct("doc_id", "pos").alias("line"), "n", "parity", "rare")
+    firsts = varied.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos", "n", "parity", "rare")).alias("first"))
+    return lines.drop("rare", "n", "parity"), firsts.select(
+        F.struct("first.doc_id", "first.pos").alias("line"), "first.n", "first.parity", "first.rare"
+    )
 
 
 def _room(a: dict[str, Column], b: dict[str, Column], share: float) -> Column:
@@ -113,20 +113,20 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, group: int = 64) -> Data
     """
     lines, distinct = _distinct_lines(docs, share)
     firsts = lines.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
-    copies = lines.join(firsts, ["set1", "set2"]).filter(F.struct("doc_id", "pos") > F.col("first")).select("doc_id", "pos")
+    # joined on the place as well, so that the copies of a common line are spread
+    firsts = firsts.select("set1", "set2", "first.doc_id", "first.pos")
+    copies = lines.join(firsts, ["set1", "set2", "doc_id", "pos"], "left_anti").select("doc_id", "pos")
 
     posted = distinct.select("line", "n", "parity", F.posexplode("rare").alias("at", "word"))
-    same = Window.partitionBy("word")
-    posted = posted.withColumn("many", F.count("*").over(same)).withColumn("first", F.min(F.struct("line", "n", "at", "parity")).over(same))
-    posted = posted.filter("many > 1")
-    by_first = posted.filter((F.col("many") > group) & (F.col("first.line") < F.col("line"))).filter(
-        _room(_parts(""), _parts("first."), share)
-    )
-    few = posted.filter(F.col("many") <= group)
+    shared = posted.groupBy("word").agg(F.count("*").alias("many")).filter("many > 1")
+    # written before the next join on words, so that this one can split a common word
+    posted = staged(posted.join(shared, "word"), "shared-words")
+    few, crowded = posted.filter(F.col("many") <= group), posted.filter(F.col("many") > group)
+    earliest = crowded.groupBy("word").agg(F.min(F.struct("line", "n", "at", "parity")).alias("first"))
+    by_first = crowded.join(earliest, "word").filter((F.col("first.line") < F.col("line")) & _room(_parts(""), _parts("first."), share))
     pairs = _earlier(few, few, share).union(by_first.select("line", F.col("first.line").alias("earlier")))
     near = staged(_similar(docs, pairs, share), "similar-lines")
 
-    crowded = posted.filter(F.col("many") > group).select("line", "n", "at", "parity", "word")
     open_lines = crowded.join(near, "line", "left_anti")
     rest = _similar(docs, _earlier(open_lines, crowded, share), share)
     return copies.union(near.union(rest).select("line.doc_id", "line.pos")).distinct()
