@@ -90,7 +90,7 @@ def test_edge_credits(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_state_at_equals_snapshot_rows(spark, scale):
     from compare import spark_rows
-    from conftest import data_dir
+    from tables import data_dir
     from dimfold.plans.inputs import actor_credits
 
     credits = actor_credits(spark, data_dir(scale))

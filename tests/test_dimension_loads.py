@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import norm, spark_rows
-from conftest import data_dir
+from tables import data_dir
 from dimfold.operators import scd
 from dimfold.operators.films import actor_snapshots
 from dimfold.plans import actors

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from dimfold.models.seasons import fit_next_class, fit_return
 from dimfold.plans import inputs, players
 

@@ -1,7 +1,7 @@
 """Physical plans: no Python evaluation, no nested-loop joins over the facts,
 and the dimension backfill shuffles once."""
 
-from conftest import data_dir
+from tables import data_dir
 from dimfold.operators import scd
 from dimfold.plans import actors, inputs, players
 from dimfold.spec import PLAYER_DIMENSION

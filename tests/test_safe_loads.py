@@ -13,7 +13,7 @@ from dimfold.schemas import PLAYER_SEASONS, PLAYERS
 from dimfold.sources import conform, path_exists, write_partitions
 from dimfold.spec import ACTOR_DIMENSION
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def rows_of(df):

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from compare import duck
-from conftest import data_dir
+from tables import data_dir
 from dimfold.plans import actors, players
 
 
