@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, secrets, token_files, toxicity
+from dimfold.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, secrets, token_files, toxicity, whitening
 from dimfold.llm.frames import staged, texts
 from dimfold.llm.neighbours import next_rows
 from dimfold.sources import new_location, read_table
@@ -143,3 +143,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = language.learn_languages(docs.select("doc_id", "text", "lang").filter(_fold(5) != 0))
     return language.label_documents(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitening.whitened_components(read_table(spark, root, "embeddings"))
