@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, secrets, token_files, toxicity, whitening
+from dimfold.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, resampling, secrets, token_files, toxicity, whitening
 from dimfold.llm.frames import staged, texts
 from dimfold.llm.neighbours import next_rows
 from dimfold.sources import new_location, read_table
@@ -148,3 +148,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The first eight whitened components of every embedding."""
     return whitening.whitened_components(read_table(spark, root, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
