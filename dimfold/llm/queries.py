@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimfold.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, resampling, secrets, token_files, toxicity, whitening
+from dimfold.llm import exact_dedup, fingerprints, language, line_dedup, mixing, near_dedup, packing, pitman_yor, resampling, secrets, token_files, toxicity, whitening
 from dimfold.llm.frames import staged, texts
 from dimfold.llm.neighbours import next_rows
 from dimfold.sources import new_location, read_table
@@ -153,3 +153,9 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """A quarter of the documents, drawn to resemble the benchmark's texts."""
     return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a language model; a fifth of all ids is held out from learning."""
+    scores = pitman_yor.score_texts(read_table(spark, root, "documents"), _fold(5) != 1)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
