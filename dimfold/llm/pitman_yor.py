@@ -195,12 +195,16 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     shards = max(1, -(-(chunks.agg(F.sum("total")).first()[0] or 0) // SHARD_TOKENS))
     wide = _frequent(chunks, shards)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             x = _Chunk(row["a"], row["b"], row["c"], shards, wide)
             count = np.bincount(x.pair_of, x.learned).astype(np.int32)
             for part, at in _slices(x.pair_shard):
                 yield _batch([(row["chunk"], 1, part, None, pack(x.words[x.first[at]]), pack(x.words[x.second[at]]), pack(count[at]), len(at))])
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            x = _Chunk(row["a"], row["b"], row["c"], shards, wide)
             count = np.bincount(x.tokens, x.learned).astype(np.int32)
             yield _batch([(row["chunk"], 2, part, None, pack(x.words[at]), pack(count[at]), None, len(at)) for part, at in _slices(x.word_shard)])
 
@@ -246,9 +250,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         out = _answers(asked, a=count[where], b=tables[where], c=kept[where])
         return pa.Table.from_batches([_batch([*out, (None, 5, 0, None, totals.tobytes(), None, None, None)])])
 
-    asked = staged(chunks.mapInArrow(ask, _ROWS), "chunk-questions")
-    pairs = staged(asked.filter("kind = 1").groupBy("part").applyInArrow(seat_pairs, _ROWS), "seated-pairs")
-    single = asked.filter("kind = 2").union(pairs.filter("kind > 2")).groupBy("part").applyInArrow(seat_words, _ROWS)
+    pairs = staged(chunks.mapInArrow(ask_pairs, _ROWS).groupBy("part").applyInArrow(seat_pairs, _ROWS), "seated-pairs")
+    single = chunks.mapInArrow(ask_words, _ROWS).union(pairs.filter("kind > 2")).groupBy("part").applyInArrow(seat_words, _ROWS)
     single = staged(single, "seated-words")
     totals = [np.frombuffer(r["a"]) for r in single.filter("kind = 5").select("a").collect()]
     n, v, served, tables = np.sum(totals, axis=0) if totals else np.zeros(4)

@@ -54,12 +54,12 @@ def test_counts_of_odd_texts(spark, odd, tokens, monkeypatch):
 
 
 def test_probabilities_add_up(spark):
-    """All texts over the known words and one unseen word share the whole probability; hardly any are longer than four words."""
+    """All texts over the known words and one unseen word share the whole probability; hardly any are longer than five words."""
     corpus = [(i, t, True) for i, t in enumerate(["a", "b", "a", "c a", "", "a"] * 5)]
-    every = [" ".join(t) for n in range(5) for t in itertools.product(["a", "b", "c", "unseen"], repeat=n)]
+    every = [" ".join(t) for n in range(6) for t in itertools.product(["a", "b", "c", "unseen"], repeat=n)]
     docs = spark.createDataFrame(corpus + [(100 + i, t, False) for i, t in enumerate(every)], "doc_id long, text string, ok boolean")
     scores = pitman_yor.score_texts(docs, F.col("ok")).filter("NOT learned").collect()
-    assert 0.97 < sum(10 ** r["score"] for r in scores) < 1
+    assert 0.98 < sum(10 ** r["score"] for r in scores) < 1
 
 
 def test_nothing_learned_and_no_rows(spark, odd):
