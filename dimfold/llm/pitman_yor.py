@@ -200,7 +200,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             x = _Chunk(row["a"], row["b"], row["c"], shards, wide)
             count = np.bincount(x.pair_of, x.learned).astype(np.int32)
             for part, at in _slices(x.pair_shard):
-                yield _batch([(row["chunk"], 1, part, None, pack(x.words[x.first[at]]), pack(x.words[x.second[at]]), pack(count[at]), len(at))])
+                used, places = np.unique(np.concatenate([x.first[at], x.second[at]]), return_inverse=True)
+                yield _batch([(row["chunk"], 1, part, None, pack(x.words[used]), pack(places.astype(np.int32)), pack(count[at]), len(at))])
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
@@ -210,7 +211,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def seat_pairs(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["chunk"])
-        first, second, count = _joined(rows, "a", np.uint64), _joined(rows, "b", np.uint64), _joined(rows, "c", np.int32)
+        pairs = [unpack(r["a"], np.uint64)[unpack(r["b"], np.int32)].reshape(2, -1) for r in rows]
+        (first, second), count = np.concatenate(pairs, 1), _joined(rows, "c", np.int32)
         _, one, where = np.unique((first ^ first >> np.uint64(29)) * _SPREAD + second, return_index=True, return_inverse=True)
         customers = np.bincount(where, count).astype(np.int64)
         seen = np.flatnonzero(customers)
