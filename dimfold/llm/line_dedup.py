@@ -57,13 +57,13 @@ def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame
     rarity = lambda w: F.shiftleft(F.get(F.col("n"), F.pmod(F.hash(w), F.lit(_FREQUENCY_CELLS))).cast("long"), 32).bitwiseOR(
         F.hash(w).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
     )
-    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array(F.transform("words", rarity)).alias("ranked"))
+    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array("words").alias("words"), F.sort_array(F.transform("words", rarity)).alias("ranked"))
     size = F.size("ranked")
     lines = lines.select(
         "doc_id",
         "pos",
-        F.xxhash64("ranked").alias("set1"),
-        F.xxhash64(F.lit(1), "ranked").alias("set2"),
+        F.xxhash64("words").alias("set1"),
+        F.xxhash64(F.lit(1), "words").alias("set2"),
         size.alias("n"),
         F.aggregate("ranked", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.element_at(F.lit(_CELLS), w.bitwiseAND(F.lit(63)).cast("int") + 1))).alias("parity"),
         F.slice("ranked", F.lit(1), size - F.ceil(size * share - 1e-9).cast("int") + 1).alias("rare"),
