@@ -1,15 +1,17 @@
 """Cumulative actor snapshots from many-per-year film credits.
 
 Credits are first reduced to one row per actor and year (sum and count of the
-exact ratings, credit count, the year's sorted film list). That aggregation
-combines map-side, so an actor holding a large share of all credits (an
-"uncredited ensemble" id, say) is spread over its years before any shuffle.
-One window over the yearly rows then computes running totals, and
-``explode(sequence(...))`` fills the years without credits.
-
-The running film list repeats every earlier credit in every later year, so its
-size grows with the square of an actor's career; jobs that only need the mean,
-class, activity or film count use ``with_films=False`` and never build it.
+exact ratings, credit count). That aggregation combines map-side, so an actor
+holding a large share of all credits (an "uncredited ensemble" id, say) is
+spread over its years before any shuffle. One window over the yearly rows then
+computes running totals, and ``explode(sequence(...))`` fills the years without
+credits.
+
+An actor's films are sorted into one list, of which each year's running list is
+the first part. Written out, those lists repeat every earlier credit in every
+later year, so their size grows with the square of a career; jobs that only need
+the mean, class, activity or film count use ``with_films=False`` and never build
+them.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimfold.functions import RATING_BANDS, classify_mean, last_item, six_digit_decimal
-from dimfold.schemas import FILM
+from dimfold.schemas import ACTORS, FILM
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2022
@@ -36,7 +38,7 @@ def credits_with_id(credits: DataFrame) -> DataFrame:
 
 
 def yearly_credits(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR,
-                   with_films: bool = True, counted_in: str | None = None) -> DataFrame:
+                   counted_in: str | None = None) -> DataFrame:
     """One row per actor id and year bucket from ``credits``.
 
     ``counted_in`` names a column with the year from which a credit counts, if
@@ -55,18 +57,32 @@ def yearly_credits(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR
         F.sum(F.when(in_span, rating)).alias("rating_sum"),
         F.count(F.when(in_span, F.col("rating"))).alias("rating_count"),
     ]
-    if with_films:
-        aggs.append(F.array_sort(F.collect_list(F.when(in_span, film_item()))).alias("year_films"))
     if counted_in:
         aggs.append(F.max(F.when(in_span, F.col("year"))).alias("active_year"))
     return c.groupBy("actorid", F.greatest(F.col(counted_in or "year"), F.lit(lo)).alias("year")).agg(*aggs)
 
 
-def running_state(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bool = True) -> DataFrame:
-    """Dense actor-year rows with running film list, rating totals and activity.
+def film_lists(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+    """Each actor id with the smallest name and the sorted list of all credits of ``lo..hi``.
 
-    Columns: actor, actorid, year, [films], rating_sum, rating_count,
-    n_films, last_credit_year.
+    Actors whose credits all lie before ``lo`` have an empty list.
+    """
+    credits = credits_with_id(credits).filter(F.col("year") <= hi)
+    films = F.array_sort(F.collect_list(F.when(F.col("year") >= lo, film_item())))
+    return credits.groupBy("actorid").agg(F.min("actor").alias("actor"), films.alias("films"))
+
+
+def with_running_films(rows: DataFrame, credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+    """Add ``films``, the first ``n_films`` of the actor's list; both sides are dealt by actor alone."""
+    lists = film_lists(credits, lo, hi).select("actorid", F.col("films").alias("_all"))
+    films = F.slice("_all", F.lit(1), F.col("n_films").cast("int")).cast(FILMS_TYPE)
+    return rows.join(lists, "actorid").withColumn("films", films).drop("_all")
+
+
+def running_state(yearly: DataFrame, hi: int = LAST_YEAR, since: int | None = None) -> DataFrame:
+    """Dense actor-year rows with rating totals and activity; only years from ``since`` if given.
+
+    Columns: actor, actorid, year, rating_sum, rating_count, n_films, last_credit_year.
     """
     w = Window.partitionBy("actorid").orderBy("year")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -82,9 +98,9 @@ def running_state(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bool = Tru
         F.sum("n_credits").over(upto).alias("n_films"),
         F.max(active).over(upto).alias("last_credit_year"),
     ]
-    if with_films:
-        cols.append(F.flatten(F.collect_list("year_films").over(upto)).alias("films"))
     folded = yearly.select(*cols)
+    if since is not None:
+        folded = folded.filter(F.col("_to") >= since).withColumn("_from", F.greatest("_from", F.lit(since)))
     return folded.withColumn("year", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
 
 
@@ -101,7 +117,10 @@ def actor_snapshots(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEA
     and is_active says whether the latest credit is from this year (NULL while
     the history is empty).
     """
-    return snapshots_from_yearly(yearly_credits(credits, lo, hi, with_films), hi, with_films)
+    rows = snapshots_from_yearly(yearly_credits(credits, lo, hi), hi)
+    if not with_films:
+        return rows
+    return with_running_films(rows, credits, lo, hi).select(*ACTORS.fieldNames())
 
 
 def merge_yearly(parts: DataFrame) -> DataFrame:
@@ -115,24 +134,21 @@ def merge_yearly(parts: DataFrame) -> DataFrame:
     )
 
 
-def snapshots_from_yearly(yearly: DataFrame, hi: int = LAST_YEAR, with_films: bool = True) -> DataFrame:
-    """Cumulative rows through ``hi`` from per-actor, per-year aggregates."""
-    state = running_state(yearly, hi, with_films)
+def snapshots_from_yearly(yearly: DataFrame, hi: int = LAST_YEAR, since: int | None = None) -> DataFrame:
+    """Cumulative rows through ``hi``, without film lists, from per-actor, per-year aggregates."""
+    state = running_state(yearly, hi, since)
     is_active = F.when(F.col("last_credit_year").isNull(), F.lit(None).cast("boolean")).otherwise(
         F.col("last_credit_year") == F.col("year")
     )
-    cols = [
+    return state.select(
         F.col("actor"),
         F.col("actorid"),
-        *([F.col("films").cast(FILMS_TYPE).alias("films")] if with_films else []),
         _mean(F.col("rating_sum"), F.col("rating_count")).cast("float").alias("avg_rating"),
         classify_mean(F.col("rating_sum"), F.col("rating_count"), RATING_BANDS).alias("quality_class"),
         is_active.alias("is_active"),
         F.col("year").cast("int").alias("current_year"),
-    ]
-    if not with_films:
-        cols.append(F.col("n_films").cast("int").alias("n_films"))
-    return state.select(*cols)
+        F.col("n_films").cast("int").alias("n_films"),
+    )
 
 
 def actor_state_at(credits: DataFrame, at: int, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
@@ -176,12 +192,12 @@ def actor_year_grid(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEA
 
 
 def running_films(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
-    state = running_state(yearly_credits(credits, lo, hi, True), hi, True)
-    return state.select("actorid", F.col("year").cast("int"), F.col("films").cast(FILMS_TYPE))
+    state = running_state(yearly_credits(credits, lo, hi), hi).select("actorid", F.col("year").cast("int"), "n_films")
+    return with_running_films(state, credits, lo, hi).select("actorid", "year", "films")
 
 
 def running_rating(credits: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
-    state = running_state(yearly_credits(credits, lo, hi, False), hi, False)
+    state = running_state(yearly_credits(credits, lo, hi), hi)
     return state.select(
         "actorid",
         F.col("year").cast("int"),

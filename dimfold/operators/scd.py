@@ -271,6 +271,30 @@ def check_loadable(scd: DataFrame, spec: DimensionSpec, prior: int) -> None:
         raise DimensionStateError(f"entities with two open versions at {prior}: {doubles}")
 
 
+def _loading(scd: DataFrame, spec: DimensionSpec, first: int, last: int) -> int | None:
+    """First period that is still to load, after checking the dimension; None when all are loaded."""
+    latest = latest_stamp(scd, spec)
+    begin = first if latest is None else max(first, latest + 1)
+    if begin > last:
+        return None
+    check_loadable(scd, spec, begin - 1)
+    return begin
+
+
+def _has_conflicts(scd: DataFrame, spec: DimensionSpec, first: int, last: int) -> bool:
+    """Whether a stored version starts inside the periods, where it would take part in the upsert."""
+    return scd.filter(F.col(spec.start).between(first, last)).limit(1).count() > 0
+
+
+def _one_by_one(scd: DataFrame, new: DataFrame, spec: DimensionSpec, begin: int, last: int, checkpoint: bool) -> DataFrame:
+    out = scd.select(*spec.version_columns)
+    for p in range(begin, last + 1):
+        out = scd2_merge(out, new.filter(F.col(spec.period) == p), spec, p)
+        if checkpoint:
+            out = out.checkpoint()
+    return out
+
+
 def scd2_catch_up(scd: DataFrame, snapshots: DataFrame, spec: DimensionSpec, first: int, last: int,
                   checkpoint: bool = True) -> DataFrame:
     """Apply periods ``first..last`` in order, each as ``scd2_merge`` would.
@@ -283,23 +307,32 @@ def scd2_catch_up(scd: DataFrame, snapshots: DataFrame, spec: DimensionSpec, fir
     starts inside the periods, the periods are applied one by one instead,
     since such a row would take part in the upsert.
     """
-    latest = latest_stamp(scd, spec)
-    begin = first if latest is None else max(first, latest + 1)
-    if begin > last:
+    begin = _loading(scd, spec, first, last)
+    if begin is None:
         return scd.select(*spec.version_columns)
-    check_loadable(scd, spec, begin - 1)
-    period = F.col(spec.period)
-    new = snapshots.filter(period.between(begin, last))
-    conflicts = scd.filter(F.col(spec.start).between(begin, last)).limit(1).count()
-    if conflicts:
-        out = scd.select(*spec.version_columns)
-        for p in range(begin, last + 1):
-            out = scd2_merge(out, new.filter(period == p), spec, p)
-            if checkpoint:
-                out = out.checkpoint()
-        return out
-    live_cond = _live_condition(spec, begin, last)
-    frozen = scd.filter(~live_cond).select(*spec.version_columns)
+    new = snapshots.filter(F.col(spec.period).between(begin, last))
+    if _has_conflicts(scd, spec, begin, last):
+        return _one_by_one(scd, new, spec, begin, last, checkpoint)
+    frozen = scd.filter(~_live_condition(spec, begin, last)).select(*spec.version_columns)
+    return frozen.unionByName(_continued(scd, new, spec, begin).select(*spec.version_columns))
+
+
+def scd2_updates(scd: DataFrame, snapshots: DataFrame, spec: DimensionSpec, first: int, last: int) -> DataFrame:
+    """The versions that ``scd2_catch_up`` adds or extends, to be upserted on (key, start).
+
+    Checks the dimension like the catch-up does; no rows when all periods are loaded.
+    """
+    begin = _loading(scd, spec, first, last)
+    if begin is None:
+        return scd.limit(0).select(*spec.version_columns)
+    new = snapshots.filter(F.col(spec.period).between(begin, last))
+    if _has_conflicts(scd, spec, begin, last):
+        return _one_by_one(scd, new, spec, begin, last, True).exceptAll(scd.select(*spec.version_columns))
+    return _continued(scd, new, spec, begin).filter("_changed").select(*spec.version_columns)
+
+
+def _continued(scd: DataFrame, new: DataFrame, spec: DimensionSpec, begin: int) -> DataFrame:
+    """Open versions and ``new`` snapshots as versions; ``_changed`` marks those added or extended."""
     open_ = open_versions(scd, spec, begin - 1)
     carried = (*spec.labels, *spec.tracked)
     o = open_.select(
@@ -314,7 +347,7 @@ def scd2_catch_up(scd: DataFrame, snapshots: DataFrame, spec: DimensionSpec, fir
     s = new.select(
         *spec.key,
         *carried,
-        period.cast("int").alias("_p"),
+        F.col(spec.period).cast("int").alias("_p"),
         F.lit(None).cast("int").alias("_start"),
         F.lit(None).cast("int").alias("_end"),
         F.lit(None).cast("int").alias("_stamp"),
@@ -338,15 +371,15 @@ def scd2_catch_up(scd: DataFrame, snapshots: DataFrame, spec: DimensionSpec, fir
 
     led_by_open = h("_open")
     extended = led_by_open & (F.col("_n") > 1)
-    versions = streaks.select(
+    return streaks.select(
         *[h(c).alias(c) for c in spec.labels],
         *spec.key,
         *[h(c).alias(c) for c in spec.tracked],
         F.when(led_by_open, h("_start")).otherwise(h("_p")).cast("int").alias(spec.start),
         F.when(extended | ~led_by_open, F.col("_last")).otherwise(h("_end")).cast("int").alias(spec.end),
         F.when(extended | ~led_by_open, F.col("_last")).otherwise(h("_stamp")).cast("int").alias(spec.stamp),
+        (extended | ~led_by_open).alias("_changed"),
     )
-    return frozen.unionByName(versions.select(*spec.version_columns))
 
 
 def expand_versions(scd: DataFrame, spec: DimensionSpec, period_name: str) -> DataFrame:

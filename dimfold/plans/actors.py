@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from dimfold.operators import films as fm
 from dimfold.operators import scd
 from dimfold.operators.facts import span_status
-from dimfold.operators.integrity import assert_unique_key, key_violations, version_problems, write_checked
+from dimfold.operators.integrity import key_violations, version_problems, write_checked
 from dimfold.operators.sketches import approx_distinct_per, heavy_hitters
 from dimfold.plans import inputs
 from dimfold.schemas import ACTOR_FILMS, ACTORS, ACTORS_SCD
-from dimfold.sources import VersionedTable, new_location, table_path, write_partitions
+from dimfold.sources import new_location, write_partitions
+from dimfold.sources.buckets import BucketedTable
 from dimfold.spec import ACTOR_DIMENSION
 
 ACTOR_KEY = ("actorid", "current_year")
@@ -125,7 +126,7 @@ def actor_state_2022(spark: SparkSession, root: str) -> DataFrame:
 def actor_year_load(spark: SparkSession, root: str) -> DataFrame:
     """Add 2022 to the actors table from the 2021 rows and the 2022 credits."""
     credits = inputs.actor_credits(spark, root)
-    previous = fm.actor_snapshots(credits, hi=LOAD_YEAR - 1).filter(F.col("current_year") == LOAD_YEAR - 1)
+    previous = fm.film_lists(credits, hi=LOAD_YEAR - 1)
     step = fm.actor_year_step(previous, credits, LOAD_YEAR)
     out = new_location(spark, "actors_year")
     write_checked(step, ACTOR_KEY, lambda d: write_partitions(d, out, "current_year"), f"actors {LOAD_YEAR}")
@@ -155,29 +156,36 @@ def actor_scd_backfill(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*DIM_COLUMNS)
 
 
-def catch_up_dimension(spark: SparkSession, dimension: VersionedTable, states: DataFrame, first: int,
-                       last: int) -> DataFrame:
-    """Bring a versioned actor dimension up to ``last``; write a new version and switch.
+def actor_dimension_table(spark: SparkSession, home: str) -> BucketedTable:
+    """The actor dimension at ``home``; all versions of an actor lie in one bucket."""
+    return BucketedTable(spark, home, ACTORS_SCD, ["actorid", "start_year"], by=["actorid"])
 
-    Years at or below the live version's latest stamp are skipped, so a rerun
-    (or a restart after a stop) writes nothing new.
+
+def catch_up_dimension(dimension: BucketedTable, states: DataFrame, first: int, last: int,
+                       seed: DataFrame | None = None) -> DataFrame:
+    """Bring an actor dimension up to ``last`` by upserting the versions that change.
+
+    A table that does not exist yet starts as a copy of ``seed``, once that has
+    passed the checks. Years at or below the latest stamp are skipped, so a
+    rerun (or a restart after a stop) writes nothing new.
     """
     current = dimension.read()
+    if current is None and seed is None:
+        raise scd.DimensionStateError(f"no dimension under {dimension.home}")
+    updates = scd.scd2_updates(seed if current is None else current, states, ACTOR_DIMENSION, first, last)
     if current is None:
-        raise scd.DimensionStateError(f"no live version under {dimension.home}")
-    latest = scd.latest_stamp(current, ACTOR_DIMENSION)
-    if latest is not None and latest >= last:
-        return current.select(*DIM_COLUMNS)
-    updated = scd.scd2_catch_up(current, states, ACTOR_DIMENSION, first, last)
-    published = dimension.publish(updated, lambda d: assert_unique_key(d, ["actorid", "start_year"], "actors_scd"))
-    return published.select(*DIM_COLUMNS)
+        dimension.create(seed)
+    dimension.upsert(updates, ["end_year", "current_year"])
+    return dimension.read()
 
 
 def actor_scd_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """The actor load: stored dimension adopted as the first version, then 2019-2022."""
-    dim = VersionedTable(spark, new_location(spark, "actors_scd_home"))
-    dim.adopt(table_path(root, "actors_scd"))
-    return catch_up_dimension(spark, dim, _states(spark, root), CATCH_UP_FIRST, CATCH_UP_LAST)
+    """The actor load: a copy of the stored dimension, brought up to date for 2019-2022."""
+    dimension = actor_dimension_table(spark, new_location(spark, "actors_scd_home"))
+    states = fm.snapshots_from_yearly(
+        fm.yearly_credits(inputs.actor_credits(spark, root)), since=CATCH_UP_FIRST
+    )
+    return catch_up_dimension(dimension, states, CATCH_UP_FIRST, CATCH_UP_LAST, inputs.stored_actor_dimension(spark, root))
 
 
 def actor_scd_merge_2019(spark: SparkSession, root: str) -> DataFrame:

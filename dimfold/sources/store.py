@@ -111,14 +111,13 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-class VersionedTable:
-    """A table whose every load writes a new folder and then switches to it.
-
-    Each switch creates a new pointer file ``home/_VERSION-<n>`` naming the
-    live folder; the highest ``n`` wins. Readers follow the pointer, so a load
-    that stops half way leaves the previous version live, and nothing is ever
-    overwritten or deleted. Creating the pointer fails if another writer took
-    the same number first.
+class PointedTable:
+    """A table whose live content is named by the latest of its pointer files.
+
+    Each switch creates a new file ``home/_VERSION-<n>``; the highest ``n``
+    wins. A load that stops half way leaves the previous content live, and
+    nothing is ever overwritten or deleted. Creating a pointer fails if another
+    writer took the same number first.
     """
 
     PREFIX = "_VERSION-"
@@ -127,29 +126,21 @@ class VersionedTable:
         self.spark = spark
         self.home = home.rstrip("/")
 
-    def _pointers(self) -> list[str]:
+    def _latest(self) -> tuple[int, str]:
+        """Number and text of the live pointer; 0 and nothing without one."""
         fs, p = _fs(self.spark, self.home)
-        if not fs.exists(p):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(p)]
-        return sorted(n for n in names if n.startswith(self.PREFIX))
-
-    def current_path(self) -> str | None:
-        pointers = self._pointers()
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        pointers = sorted(n for n in names if n.startswith(self.PREFIX))
         if not pointers:
-            return None
-        name = (_read_text(self.spark, f"{self.home}/{pointers[-1]}") or "").strip()
-        if not name:
-            return None
-        return name if ("/" in name or ":" in name) else f"{self.home}/{name}"
+            return 0, ""
+        return int(pointers[-1][len(self.PREFIX):]), (_read_text(self.spark, f"{self.home}/{pointers[-1]}") or "").strip()
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return self.spark.read.parquet(path) if path else None
+    def partitions(self, folder: str, column: str) -> list[int]:
+        return list_partition_values(self.spark, f"{self.home}/{folder}", column)
 
-    def _switch(self, target: str) -> None:
-        pointers = self._pointers()
-        n = int(pointers[-1][len(self.PREFIX):]) + 1 if pointers else 1
+    def _switch(self, target: str, after: int | None = None) -> None:
+        """Point to ``target``, as the successor of pointer ``after`` (the live one if not given)."""
+        n = (self._latest()[0] if after is None else after) + 1
         fs, ptr = _fs(self.spark, f"{self.home}/{self.PREFIX}{n:010d}")
         out = fs.create(ptr, False)
         try:
@@ -157,6 +148,20 @@ class VersionedTable:
         finally:
             out.close()
 
+
+class VersionedTable(PointedTable):
+    """A table whose every load writes a new folder and then switches to it."""
+
+    def current_path(self) -> str | None:
+        name = self._latest()[1]
+        if not name:
+            return None
+        return name if ("/" in name or ":" in name) else f"{self.home}/{name}"
+
+    def read(self) -> DataFrame | None:
+        path = self.current_path()
+        return self.spark.read.parquet(path) if path else None
+
     def adopt(self, path: str) -> None:
         """Make an existing table (read, never written) the live version."""
         self._switch(path)

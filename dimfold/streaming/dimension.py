@@ -64,7 +64,7 @@ def stream_dimension(spark: SparkSession, feed_path: str, dimension: VersionedTa
         if first > upto:
             return
         yearly = fm.merge_yearly(state.read("yearly", YEARLY)).filter(F.col("year") <= upto)
-        states = fm.snapshots_from_yearly(yearly, upto, with_films=False).select(
+        states = fm.snapshots_from_yearly(yearly, upto, since=first).select(
             "actor", "actorid", "quality_class", "is_active", "current_year"
         )
         updated = scd.scd2_catch_up(current, states, ACTOR_DIMENSION, first, upto)
@@ -75,7 +75,7 @@ def stream_dimension(spark: SparkSession, feed_path: str, dimension: VersionedTa
         state.write("first_arrivals", mine, batch_id)
         firsts = state.read("first_arrivals", firsts_schema).select("period", "first_at")
         counted = counted_from(batch, firsts)
-        yearly = fm.yearly_credits(counted, lo, hi, with_films=False, counted_in="counted_in")
+        yearly = fm.yearly_credits(counted, lo, hi, counted_in="counted_in")
         state.write("yearly", yearly.select(*YEARLY.fieldNames()), batch_id)
         latest_seen = scalar(firsts, F.max("period"))
         if latest_seen is not None:
