@@ -122,3 +122,20 @@ def late_rows(df: DataFrame, period: str, arrival: str) -> DataFrame:
     """
     closes = period_close_times(df, period, arrival)
     return df.join(closes, period, "inner").filter(F.col(arrival) > F.col("opened_at"))
+
+
+def revisions(df: DataFrame, key: Sequence[str], values: Sequence[str], arrival: str = "loaded_at") -> DataFrame:
+    """Every delivered version of a fact with the time it was the current one.
+
+    Rows of a key that arrived together are one delivery, which counts with its
+    greatest ``values`` (compared in order, NULL lowest). Successive deliveries
+    of equal values are one row, ``known_from`` its first arrival and
+    ``known_to`` that of the next row, NULL for the last. A value that returns
+    after another one is a new row.
+    """
+    delivered = df.groupBy(*key, F.col(arrival).alias("known_from")).agg(F.max(F.struct(*values)).alias("_v"))
+    w = Window.partitionBy(*key).orderBy("known_from")
+    changed = F.lag("known_from").over(w).isNull() | ~F.col("_v").eqNullSafe(F.lag("_v").over(w))
+    starts = delivered.withColumn("_changed", changed).filter("_changed")
+    return starts.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values], "known_from",
+                         F.lead("known_from").over(w).alias("known_to"))

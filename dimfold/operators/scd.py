@@ -382,6 +382,26 @@ def _continued(scd: DataFrame, new: DataFrame, spec: DimensionSpec, begin: int)
     )
 
 
+def version_changes(before: DataFrame, after: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Versions added, removed or altered between two dimensions, by (key, start).
+
+    A version is altered when its tracked state or its end differs (NULL equals
+    only NULL); labels and stamps don't matter. The ``old_`` columns are NULL
+    for an added version, the ``new_`` ones for a removed one.
+    """
+    compared = [*spec.tracked, spec.end]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*spec.key, spec.start, *[F.col(c).alias(f"{name}_{c}") for c in compared], F.lit(True).alias(f"_{name}"))
+
+    both = side(before, "old").join(side(after, "new"), [*spec.key, spec.start], "full")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(
+        any_differs([(F.col(f"old_{c}"), F.col(f"new_{c}")) for c in compared]), "altered"
+    )
+    columns = [f"{name}_{c}" for name in ("old", "new") for c in compared]
+    return both.select(*spec.key, spec.start, change.alias("change"), *columns).filter("change IS NOT NULL")
+
+
 def expand_versions(scd: DataFrame, spec: DimensionSpec, period_name: str) -> DataFrame:
     """One row per period covered by each version (inverted versions give none)."""
     return scd.filter(F.col(spec.start) <= F.col(spec.end)).select(

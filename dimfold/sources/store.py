@@ -166,14 +166,16 @@ class VersionedTable(PointedTable):
         """Make an existing table (read, never written) the live version."""
         self._switch(path)
 
-    def publish(self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def publish(self, df: DataFrame, verify: Callable[[DataFrame], None] | None = None,
+                partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as a new version, switch the pointer to it, return it read back.
 
         ``verify`` runs on the written rows before the switch; if it raises,
         the live version stays as it was.
         """
         name = f"v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.home}/{name}")
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{self.home}/{name}")
         written = self.spark.read.parquet(f"{self.home}/{name}")
         if verify is not None:
             verify(written)

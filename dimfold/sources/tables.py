@@ -26,8 +26,12 @@ def _fitting(c: Column, source: T.DataType, field: T.StructField) -> Column:
     lost = c.isNotNull() & cast.isNull()
     if isinstance(field.dataType, T.IntegralType) and isinstance(source, T.FractionalType):
         lost = lost | (cast.cast(source) != c)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)) and isinstance(source, T.NumericType):
-        lost = lost | (F.abs(cast.cast("double")) == float("inf")) & (F.abs(c.cast("double")) != float("inf"))
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        infinite = F.abs(cast.cast("double")) == float("inf")
+        if isinstance(source, T.StringType):
+            lost = lost | infinite & ~c.rlike(r"(?i)^\s*[+-]?inf(inity)?\s*$")
+        elif isinstance(source, T.NumericType):
+            lost = lost | infinite & (F.abs(c.cast("double")) != float("inf"))
     message = F.concat(F.lit(f"{field.name} does not fit {field.dataType.simpleString()}: "), c.cast("string"))
     return F.when(F.coalesce(lost, F.lit(False)), F.raise_error(message).cast(field.dataType)).otherwise(cast)
 

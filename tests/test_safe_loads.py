@@ -32,7 +32,7 @@ def test_load_completes_a_half_copied_table_and_reruns(spark):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("column, value", [("season", "1996.7D"), ("pts", "1e300D"), ("gp", "'many'")])
+@pytest.mark.parametrize("column, value", [("season", "1996.7D"), ("pts", "1e300D"), ("pts", "'1e300'"), ("gp", "'many'")])
 def test_unfit_values_stop_the_load(spark, ansi, column, value):
     before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", ansi)
@@ -44,6 +44,11 @@ def test_unfit_values_stop_the_load(spark, ansi, column, value):
         spark.conf.set("spark.sql.ansi.enabled", before)
 
 
+def test_written_infinity_is_a_value(spark):
+    facts = player_facts(spark, data_dir("sf0.001")).limit(1).withColumn("pts", F.lit("-Infinity"))
+    assert conform(facts, PLAYER_SEASONS).first()["pts"] == float("-inf")
+
+
 @pytest.mark.parametrize("names", [["A", "A"], ["A", None]])
 def test_bad_keys_stop_a_write(spark, names):
     rows = spark.createDataFrame([(n, 1996) for n in names], "player_name string, current_season int")
