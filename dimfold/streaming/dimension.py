@@ -71,7 +71,7 @@ def stream_dimension(spark: SparkSession, feed_path: str, dimension: VersionedTa
         dimension.publish(updated, lambda d: assert_unique_key(d, ["actorid", "start_year"], "actors_scd"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mine = batch.groupBy(F.col("year").alias("period")).agg(F.min("loaded_at").alias("first_at"))
+        mine = batch.filter(F.col("year") <= hi).groupBy(F.col("year").alias("period")).agg(F.min("loaded_at").alias("first_at"))
         state.write("first_arrivals", mine, batch_id)
         firsts = state.read("first_arrivals", firsts_schema).select("period", "first_at")
         counted = counted_from(batch, firsts)

@@ -1,20 +1,21 @@
 """Keeping a "latest version per key" table current from a feed.
 
 Each batch is reduced to one candidate per key and merged into the stored
-table, which is rewritten as a new version and switched to. The merge keeps
-the greater of the stored and arriving rows under a fixed ordering, so
+table, of which only the buckets that hold these keys are rewritten. The merge
+keeps the greater of the stored and arriving rows under a fixed ordering, so
 replaying a batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimfold.sources import VersionedTable, new_location
+from dimfold.sources import new_location
+from dimfold.sources.buckets import BucketedTable
 from dimfold.streaming.runner import read_feed, run_until_caught_up
 
 
@@ -26,18 +27,24 @@ def keep_greatest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in (*order, *rest)]).select(*df.columns)
 
 
+def _merge_batch(table: BucketedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a batch of one row per key into ``table``; ``merge`` reduces stored and new rows to one per key."""
+    if table.read() is None:
+        table.create(rows)
+    else:
+        table.rewrite(rows, lambda stored: merge(stored.unionByName(rows)))
+
+
 def latest_per_key_stream(spark: SparkSession, feed_path: str, schema: T.StructType, key: Sequence[str],
                           order: Sequence[str], keep: Column | None = None, work: str | None = None,
                           files_per_batch: int | None = None) -> DataFrame:
     """Upsert every batch into a table of the latest row per ``key``."""
     work = work or new_location(spark, "latest_per_key")
-    table = VersionedTable(spark, f"{work}/table")
+    table = BucketedTable(spark, f"{work}/table", schema, key, by=key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch if keep is None else batch.filter(keep)
-        current = table.read()
-        merged = rows if current is None else current.unionByName(rows)
-        table.publish(keep_greatest(merged, key, order))
+        _merge_batch(table, keep_greatest(rows, key, order), lambda both: keep_greatest(both, key, order))
 
     run_until_caught_up(read_feed(spark, feed_path, schema, files_per_batch), handle, f"{work}/checkpoint")
     out = table.read()
@@ -51,7 +58,6 @@ def profile_stream(spark: SparkSession, feed_path: str, schema: T.StructType, ke
     from the latest arrival where it is not NULL (ties: greater period, then
     greater value)."""
     work = work or new_location(spark, "profile")
-    table = VersionedTable(spark, f"{work}/table")
 
     def summarize(df: DataFrame) -> DataFrame:
         return df.groupBy(key).agg(
@@ -63,23 +69,23 @@ def profile_stream(spark: SparkSession, feed_path: str, schema: T.StructType, ke
             ],
         )
 
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        both = old.unionByName(new)
+    def merge(both: DataFrame) -> DataFrame:
         return both.groupBy(key).agg(
             F.max("last_season").alias("last_season"),
             F.array_distinct(F.flatten(F.collect_list("_periods"))).alias("_periods"),
             *[F.max(f"_{a}").alias(f"_{a}") for a in attributes],
         )
 
+    empty = summarize(spark.createDataFrame([], schema))
+    table = BucketedTable(spark, f"{work}/table", empty.schema, [key], by=[key])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        new = summarize(batch)
-        table.publish(new if current is None else merge(current, new))
+        _merge_batch(table, summarize(batch), merge)
 
     run_until_caught_up(read_feed(spark, feed_path, schema, files_per_batch), handle, f"{work}/checkpoint")
     state = table.read()
     if state is None:
-        state = summarize(spark.createDataFrame([], schema))
+        state = empty
     return state.select(
         key,
         F.col("last_season").cast("int").alias("last_season"),
