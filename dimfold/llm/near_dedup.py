@@ -8,7 +8,8 @@ on the full sets.
 
 Equal sets count as one. Every band first links its members with the smallest
 one; only members that are still in different components are then compared
-with each other, so a group of copies does not make a pair for every two.
+with each other, by the rarest shingles they share, so neither a group of copies
+nor a crowd of loose variants makes a pair for every two.
 """
 
 from __future__ import annotations
@@ -121,6 +122,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(common * 100 >= (F.size("of_a") + F.size("of_b") - common) * percent).select("a", "b")
 
 
+def _sharing_rare(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can still be similar enough, with their sketches.
+
+    Similar sets share one of their rarest shingles, with enough others after
+    it. Many loose variants of one text differ from each other in just those.
+    """
+    shingles = rows.select("node", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").count().filter("count > 1")
+    ordered = shingles.join(shared, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
+    # shingles of one set alone come first and match nothing
+    alone = F.col("n") - F.size("shared")
+    prefix = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone).cast("int")
+    posted = rows.drop("shingles").join(ordered, "node").filter(prefix > 0).select(
+        "node", "component", "n", "sketch", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), prefix)).alias("at", "word")
+    )
+    posted = posted.select("word.shingle", "node", "component", "n", "sketch", (F.col("alone") + F.col("at")).alias("at"))
+    others = posted.toDF("shingle", "b", "other", "m", "y", "by")
+    room = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("by")) * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    size_fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    pairs = posted.join(others, "shingle").filter((F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & size_fits & room)
+    return pairs.select(F.col("node").alias("a"), "b", F.col("sketch").alias("x"), "y")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -160,19 +184,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     known = components(links)
 
     placed = members.join(known, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("band", "component").count()
-    main = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("count", "component")).alias("main"))
-    placed = placed.join(main.filter("parts > 1"), "band").join(first.select("node", "n", "sketch"), "node")
-    placed = staged(placed.select("band", "node", "component", "main", "n", "sketch"), "open-members")
-    others = placed.select("band", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"), F.col("sketch").alias("y"))
-    # members of a band's largest component are compared with the rest, not with each other
-    rest = placed.filter("component <> main").join(others, "band").filter(
-        (F.col("component") != F.col("other"))
-        & ((F.col("other") == F.col("main")) | (F.col("node") < F.col("b")))
-        & size_fits
-        & _alike(F.col("sketch"), F.col("y"), share)
-    )
-    rest = staged(rest.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), "likely-pairs")
+    parts = placed.groupBy("band").agg(F.min("component").alias("one"), F.max("component").alias("other")).filter("one <> other")
+    open_nodes = placed.join(parts, "band", "left_semi").select("node", "component").distinct()
+    open_sets = staged(open_nodes.join(first.select("node", "n", "sketch"), "node").join(sets, "node"), "open-sets")
+    rest = staged(_sharing_rare(open_sets, percent).filter(_alike(F.col("x"), F.col("y"), share)).select("a", "b").distinct(), "likely-pairs")
     found = components(links.union(_confirmed(rest, sets, percent)))
 
     grouped = nodes.join(found, "node", "left").select("set1", "set2", "n", F.coalesce("component", "node").alias("component_id"))

@@ -27,7 +27,7 @@ from dimfold.llm.tokens import word_memo
 
 BLOCK_IDS = 1 << 20
 _BLOCKS = "shard int, block int, ids_before long, doc_ids array<long>, sizes array<int>, payload binary"
-_DOCS = "shard int, doc_id long, at long, ids binary"
+_DOCS = "doc_id long, start long, ids binary"
 
 
 def write_token_files(
@@ -90,19 +90,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, before, keys, sizes, payload in zip(*(batch.column(i) for i in range(5))):
+            for before, keys, sizes, payload in zip(*(batch.column(i) for i in range(4))):
                 ids = decode_block(payload.as_py()).tobytes()
                 sizes = np.array(sizes.values, np.int64)
                 ends = np.cumsum(sizes)
                 starts = ends - sizes
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(sizes), shard.as_py(), np.int32)),
                         keys.values,
                         pa.array(starts + before.as_py()),
                         pa.array([ids[a * 4 : b * 4] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
                     ],
-                    ["shard", "doc_id", "at", "ids"],
+                    ["doc_id", "start", "ids"],
                 )
 
     blocks = spark.read.schema(_BLOCKS).parquet(path)
@@ -111,10 +110,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     first = totals.select("shard", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
-    read = blocks.select("shard", "ids_before", "doc_ids", "sizes", "payload").mapInArrow(documents, _DOCS)
-    return read.join(first, "shard").select(
-        "doc_id",
-        (F.col("first") + F.col("at")).alias("start"),
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-    )
+    # one small row for each task of the write goes to all readers, and no block moves
+    placed = blocks.join(F.broadcast(first), "shard").select((F.col("first") + F.col("ids_before")).alias("before"), "doc_ids", "sizes", "payload")
+    return placed.mapInArrow(documents, _DOCS).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
