@@ -18,32 +18,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimfold.llm.frames import lower_ascii, staged, texts, words
+from dimfold.llm.frames import staged, texts
 
 _FREQUENCY_CELLS = 1 << 18
 
-_CELLS = [1 << i for i in range(63)] + [-(1 << 63)]
+
+def _plain(text: Column) -> Column:
+    """``text`` in lower case with spaces for all white space but line feeds."""
+    text = F.lower(text)
+    for space in "\t\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
+
+
+def _plain_words(line: Column) -> Column:
+    # a single space is split at without a regular expression
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _line_words(line: Column) -> Column:
-    return F.array_distinct(words(lower_ascii(line)))
+    return F.array_distinct(_plain_words(_plain(line)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    return docs.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("pos", "line"))
+
+
+def _cell(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(_FREQUENCY_CELLS - 1))
 
 
 def _frequencies(docs: DataFrame) -> DataFrame:
-    """One row: how often words of each hash cell occur, a table of fixed size."""
+    """One row: how often words of each hash cell occur, times 2**32, a table of fixed size."""
     counts = (
-        docs.select(F.explode(words(lower_ascii(F.col("text")))).alias("word"))
-        .groupBy(F.pmod(F.hash("word"), F.lit(_FREQUENCY_CELLS)).alias("cell"))
+        docs.select(F.explode(_plain_words(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")))).alias("word"))
+        .groupBy(_cell(F.hash("word")).alias("cell"))
         .count()
     )
     every = docs.sparkSession.range(_FREQUENCY_CELLS).select(F.col("id").cast("int").alias("cell"))
     cells = every.join(counts, "cell", "left").select(F.struct("cell", F.coalesce("count", F.lit(0)).alias("n")).alias("x"))
-    # 2**30 keeps the frequency above the 32 hash bits of an ordered word
-    return cells.agg(F.transform(F.sort_array(F.collect_list("x")), lambda x: F.least(x["n"], F.lit(1 << 30))).alias("n"))
+    ordered = F.sort_array(F.collect_list("x"))
+    return cells.agg(F.transform(ordered, lambda x: F.shiftleft(F.least(x["n"], F.lit(1 << 30)), 32)).alias("n"))
+
+
+def _flip(bits: Column, word: Column) -> Column:
+    """Turn the bit of a word's cell, one of 64."""
+    return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int")))
 
 
 def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
@@ -53,11 +73,10 @@ def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame
     below ``share``: only the same set is similar to them.
     """
     frequency = staged(_frequencies(docs), "word-frequencies").scalar()
-    lines = _lines(docs).select("doc_id", "pos", _line_words(F.col("line")).alias("words")).filter(F.size("words") > 0)
-    rarity = lambda w: F.shiftleft(F.get(F.col("n"), F.pmod(F.hash(w), F.lit(_FREQUENCY_CELLS))).cast("long"), 32).bitwiseOR(
-        F.hash(w).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-    )
-    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array("words").alias("words"), F.sort_array(F.transform("words", rarity)).alias("ranked"))
+    lines = _lines(docs).select("doc_id", "pos", F.array_distinct(_plain_words(F.col("line"))).alias("words")).filter(F.size("words") > 0)
+    # by frequency, then by hash
+    ranked = F.sort_array(F.transform(F.transform("words", lambda w: F.hash(w)), lambda h: F.get(F.col("n"), _cell(h)) + h))
+    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array("words").alias("words"), ranked.alias("ranked"))
     size = F.size("ranked")
     lines = lines.select(
         "doc_id",
@@ -65,7 +84,7 @@ def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame
         F.xxhash64("words").alias("set1"),
         F.xxhash64(F.lit(1), "words").alias("set2"),
         size.alias("n"),
-        F.aggregate("ranked", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.element_at(F.lit(_CELLS), w.bitwiseAND(F.lit(63)).cast("int") + 1))).alias("parity"),
+        F.aggregate("ranked", F.lit(0).cast("long"), _flip).alias("parity"),
         F.slice("ranked", F.lit(1), size - F.ceil(size * share - 1e-9).cast("int") + 1).alias("rare"),
     )
     lines = staged(lines, "line-sets")
