@@ -45,20 +45,21 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _cell(hashed: Column) -> Column:
-    return hashed.bitwiseAND(F.lit(_FREQUENCY_CELLS - 1))
+    return hashed.bitwiseAND(F.lit(_FREQUENCY_CELLS - 1)).cast("int")
 
 
 def _frequencies(docs: DataFrame) -> DataFrame:
-    """One row: how often words of each hash cell occur, times 2**32, a table of fixed size."""
+    """One row: how often words of each hash cell occur, in half powers of two placed in the
+    highest byte of a long; a table of fixed size."""
     counts = (
         docs.select(F.explode(_plain_words(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")))).alias("word"))
-        .groupBy(_cell(F.hash("word")).alias("cell"))
+        .groupBy(_cell(F.xxhash64("word")).alias("cell"))
         .count()
     )
     every = docs.sparkSession.range(_FREQUENCY_CELLS).select(F.col("id").cast("int").alias("cell"))
     cells = every.join(counts, "cell", "left").select(F.struct("cell", F.coalesce("count", F.lit(0)).alias("n")).alias("x"))
-    ordered = F.sort_array(F.collect_list("x"))
-    return cells.agg(F.transform(ordered, lambda x: F.shiftleft(F.least(x["n"], F.lit(1 << 30)), 32)).alias("n"))
+    level = lambda x: F.shiftleft(F.floor(2 * F.log2(x["n"] + 1)).cast("long"), 56)
+    return cells.agg(F.transform(F.sort_array(F.collect_list("x")), level).alias("n"))
 
 
 def _flip(bits: Column, word: Column) -> Column:
@@ -73,16 +74,18 @@ def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame
     below ``share``: only the same set is similar to them.
     """
     frequency = staged(_frequencies(docs), "word-frequencies").scalar()
-    lines = _lines(docs).select("doc_id", "pos", F.array_distinct(_plain_words(F.col("line"))).alias("words")).filter(F.size("words") > 0)
-    # by frequency, then by hash
-    ranked = F.sort_array(F.transform(F.transform("words", lambda w: F.hash(w)), lambda h: F.get(F.col("n"), _cell(h)) + h))
-    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array("words").alias("words"), ranked.alias("ranked"))
+    lines = _lines(docs).filter(F.trim("line") != "").select("doc_id", "pos", F.array_distinct(_plain_words(F.col("line"))).alias("words"))
+    # A word is its frequency and 56 bits of its hash. Its frequency is looked up in one place
+    # only; used twice, the table would be copied into every row.
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    ranked = F.transform(hashes, lambda h: F.get(F.col("n"), _cell(h)) + F.shiftrightunsigned(h, 8))
+    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array(ranked).alias("ranked"))
     size = F.size("ranked")
     lines = lines.select(
         "doc_id",
         "pos",
-        F.xxhash64("words").alias("set1"),
-        F.xxhash64(F.lit(1), "words").alias("set2"),
+        F.xxhash64("ranked").alias("set1"),
+        F.xxhash64(F.lit(1), "ranked").alias("set2"),
         size.alias("n"),
         F.aggregate("ranked", F.lit(0).cast("long"), _flip).alias("parity"),
         F.slice("ranked", F.lit(1), size - F.ceil(size * share - 1e-9).cast("int") + 1).alias("rare"),
