@@ -248,3 +248,33 @@ def actor_year_step(previous: DataFrame, credits: DataFrame, year: int) -> DataF
         F.when(last_year.isNull(), F.lit(None).cast("boolean")).otherwise(last_year == year).alias("is_active"),
         F.lit(year).cast("int").alias("current_year"),
     )
+
+
+def cast_track_records(credits: DataFrame, lo: int = FIRST_YEAR) -> DataFrame:
+    """Per film, what the members of its cast had achieved in ``lo`` up to the year before it.
+
+    A member's record is the exact mean of all earlier ratings. Totals are kept
+    per actor and year, so an id that is in every film costs a row for each
+    year, not for each film.
+    """
+    newest = F.max(F.when(F.col("rating").isNotNull(), F.struct("loaded_at", "rating")))
+    films = credits.groupBy("filmid").agg(F.min("year").alias("year"), newest["rating"].alias("rating"))
+    cast = credits_with_id(credits).select("filmid", "actorid").distinct().join(films.select("filmid", "year"), "filmid")
+    rating = six_digit_decimal(F.col("rating"))
+    counted = credits_with_id(credits).filter(F.col("year") >= lo).groupBy("actorid", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum(rating).alias("total")
+    )
+    asked = cast.select("actorid", "year", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("rated"),
+                        F.lit(0).cast(counted.schema["total"].dataType).alias("total")).distinct()
+    yearly = counted.unionByName(asked).groupBy("actorid", "year").agg(*[F.sum(c).alias(c) for c in ("n", "rated", "total")])
+    earlier = Window.partitionBy("actorid").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    before = yearly.select("actorid", "year", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "rated", "total")])
+    record = F.when(F.col("rated") > 0, F.col("total").cast("double") / F.col("rated"))
+    members = cast.join(before, ["actorid", "year"]).groupBy("filmid").agg(
+        F.count(F.lit(1)).alias("n_cast"),
+        F.count(F.when(F.col("n") == 0, 1)).alias("n_newcomers"),
+        F.count(F.when((F.col("rated") > 0) & (F.col("total") > 8 * F.col("rated")), 1)).alias("n_stars"),
+        F.avg(record).alias("mean_record"),
+        F.max(record).alias("best_record"),
+    )
+    return films.join(members, "filmid", "left").fillna(0, ["n_cast", "n_newcomers", "n_stars"])

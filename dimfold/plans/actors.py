@@ -82,6 +82,13 @@ def film_cast_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def film_cast_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """What each film's cast had achieved before the film's year."""
+    return fm.cast_track_records(inputs.actor_credits(spark, root)).select(
+        "filmid", "year", "rating", "n_cast", "n_newcomers", "n_stars", "mean_record", "best_record"
+    )
+
+
 def approx_distinct_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_per(inputs.actor_credits(spark, root), "year", "actorid", "n_actors")
 
