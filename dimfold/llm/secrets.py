@@ -20,6 +20,8 @@ from dimfold.llm.frames import lower_ascii, texts
 #: Rows of one partition that share a posting list.
 _SLICE_BITS = 14
 _MOST_STRINGS = 64
+#: Groups other than plain ones, escapes that take arguments, and parentheses among characters to choose from.
+_UNREAD = re.compile(r"\(\?(?!:|[a-z]+\))|\\[pPNuUkQEcGR0-9]|\[[^\]]*[()]")
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,11 @@ def _triples(strings: set[str]) -> set[frozenset[str]] | None:
 def trigram_query(pattern: str) -> list[set[frozenset[str]]]:
     """What a text must hold to match ``pattern``: every clause, a clause being
     met by any one of its sets of lower-case triples. Empty if nothing is
-    certain. Reads literals, groups, alternatives and ``?``; whatever else
-    stands between them is taken as able to match anything.
+    certain. Reads literals, groups, alternatives in groups and ``?``; whatever
+    else stands between them is taken as able to match anything.
     """
+    if _UNREAD.search(pattern):
+        return []
     clauses: list[set[frozenset[str]]] = []
 
     def close(strings: set[str]) -> set[str]:
@@ -66,7 +70,7 @@ def trigram_query(pattern: str) -> list[set[frozenset[str]]]:
         if pattern[i] == "(":
             if flags := re.match(r"\(\?[a-z]+\)", pattern[i:]):
                 return {""}, i + flags.end()
-            options, current, i = set(), {""}, i + 1
+            options, current, i = set(), {""}, i + (3 if pattern.startswith("(?:", i) else 1)
             while pattern[i] != ")":
                 if pattern[i] == "|":
                     options, current, i = options | (current or set()), {""}, i + 1
@@ -89,14 +93,16 @@ def trigram_query(pattern: str) -> list[set[frozenset[str]]]:
     def item(i: int) -> tuple[set[str] | None, int]:
         """An atom with what repeats it."""
         found, i = atom(i)
-        if i < len(pattern) and pattern[i] == "?":
-            return None if found is None else found | {""}, i + 1
-        if times := re.compile(r"[*+]|\{[0-9,]+\}").match(pattern, i):
+        if times := re.compile(r"\?[?+]?").match(pattern, i):
+            return None if found is None else found | {""}, times.end()
+        if times := re.compile(r"(?:[*+]|\{[0-9,]+\})[?+]?").match(pattern, i):
             return None, times.end()
         return found, i
 
     i, strings = 0, {""}
     while i < len(pattern):
+        if pattern[i] == "|":
+            return []
         found, i = item(i)
         if found is None:
             strings = close(strings)
@@ -114,6 +120,8 @@ def _named(kind: str):
 def candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """``doc_id`` and ``kinds`` of the documents whose triples allow a match of an indexed rule."""
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
+    if not queries:
+        return docs.sparkSession.createDataFrame([], "doc_id long, kinds array<string>")
     terms = sorted({t for q in queries.values() for clause in q for triples in clause for t in triples})
     held = docs.select("doc_id", F.shiftrightunsigned(F.monotonically_increasing_id(), _SLICE_BITS).alias("slice"), lower_ascii(F.col("text")).alias("low"))
     held = held.select("doc_id", "slice", F.explode(F.array_compact(F.array(*(F.when(F.contains("low", F.lit(t)), F.lit(i)) for i, t in enumerate(terms))))).alias("term"))
@@ -154,7 +162,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, id_col: str = "doc_
     docs = texts(docs, id_col, text_col)
     indexed = [r.kind for r in rules if trigram_query(r.pattern)]
     wanted = candidates(docs, rules).withColumnRenamed("doc_id", "of")
-    kinds = F.when(F.col("doc_id").isNull(), F.array(*map(F.lit, indexed))).otherwise(F.col("kinds"))
+    kinds = F.when(F.col("doc_id").isNull(), F.array(*map(F.lit, indexed)).cast("array<string>")).otherwise(F.col("kinds"))
     none = F.lit(None)
     hits = [
         F.when(F.array_contains(kinds, r.kind) if r.kind in indexed else F.regexp_like("text", F.lit(r.pattern)), _hits(r, i)).otherwise(none)
