@@ -4,8 +4,9 @@ Lines are compared as sets of words by an exact similarity join. The words of a
 line are ordered from rare to frequent; two lines can only be similar if they
 share a word among the first few, at places that leave room for enough common
 words. A bitmap with the parity of 64 cells never differs in more bits than two
-lines do in words, which rules out most of the rest. Lines that pass are
-compared in full.
+lines do in words, which rules out most of the rest. The first words of a pair
+then bound how many words it can share in all, and only the few pairs that can
+still be similar need their texts.
 
 A passage that many documents vary would make a pair for every two of its
 lines. Words with more than ``group`` lines therefore first compare each line
@@ -36,10 +37,6 @@ def _plain_words(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
-def _line_words(line: Column) -> Column:
-    return F.array_distinct(_plain_words(_plain(line)))
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("pos", "line"))
 
@@ -68,18 +65,18 @@ def _flip(bits: Column, word: Column) -> Column:
 
 
 def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
-    """Places of all lines with the set they hold, and the first line of each set with its rare words.
+    """All lines with the set they hold and its rare words, and the first line of each set.
 
     The second leaves out sets so small that one word more or less takes them
     below ``share``: only the same set is similar to them.
     """
     frequency = staged(_frequencies(docs), "word-frequencies").scalar()
-    lines = _lines(docs).filter(F.trim("line") != "").select("doc_id", "pos", F.array_distinct(_plain_words(F.col("line"))).alias("words"))
+    lines = _lines(docs).filter(F.trim("line") != "").select("doc_id", "pos", _plain_words(F.col("line")).alias("words"))
     # A word is its frequency and 56 bits of its hash. Its frequency is looked up in one place
     # only; used twice, the table would be copied into every row.
     hashes = F.transform("words", lambda w: F.xxhash64(w))
     ranked = F.transform(hashes, lambda h: F.get(F.col("n"), _cell(h)) + F.shiftrightunsigned(h, 8))
-    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array(ranked).alias("ranked"))
+    lines = lines.withColumn("n", frequency).select("doc_id", "pos", F.sort_array(F.array_distinct(ranked)).alias("ranked"))
     size = F.size("ranked")
     lines = lines.select(
         "doc_id",
@@ -93,7 +90,7 @@ def _distinct_lines(docs: DataFrame, share: float) -> tuple[DataFrame, DataFrame
     lines = staged(lines, "line-sets")
     varied = lines.filter(F.col("n") >= (F.col("n") + 1) * share - 1e-9)
     firsts = varied.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "pos", "n", "parity", "rare")).alias("first"))
-    return lines.drop("rare", "n", "parity"), firsts.select(
+    return lines, firsts.select(
         F.struct("first.doc_id", "first.pos").alias("line"), "first.n", "first.parity", "first.rare"
     )
 
@@ -110,20 +107,42 @@ def _parts(prefix: str) -> dict[str, Column]:
     return {k: F.col(prefix + k) for k in ("n", "at", "parity")}
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, share: float) -> DataFrame:
+def _both(pairs: DataFrame, of_line: DataFrame) -> DataFrame:
+    """Pairs with what ``of_line`` (``line``, ``own``) holds for either line, as ``a`` and ``b``."""
+    return pairs.join(of_line.toDF("line", "a"), "line").join(of_line.toDF("earlier", "b"), "earlier")
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    # written, so that Spark knows the size before it chooses how to join the texts
+    return staged(pairs.select("line").union(pairs.select("earlier")).distinct(), "paired-lines")
+
+
+def _within_reach(lines: DataFrame, pairs: DataFrame, share: float) -> DataFrame:
+    """Pairs whose rare words leave room for the similarity.
+
+    Up to the place where the first of two lists of rare words ends, both lists
+    show every word the lines share; beyond it that line has only so many left.
+    """
+    own = F.struct("n", "rare", (F.col("n") - F.size("rare")).alias("left"), F.element_at("rare", -1).alias("last"))
+    rare = lines.select(F.struct("doc_id", "pos").alias("line"), own.alias("own")).join(_members(pairs), "line")
+    left = F.when(F.col("a.last") <= F.col("b.last"), F.col("a.left")).otherwise(F.col("b.left"))
+    needed = F.ceil((F.col("a.n") + F.col("b.n")) * (share / (1 + share)) - 1e-9)
+    both = _both(pairs, staged(rare, "rare-words"))
+    return both.filter(F.size(F.array_intersect("a.rare", "b.rare")) + left >= needed).select("line", "earlier")
+
+
+def _similar(docs: DataFrame, lines: DataFrame, pairs: DataFrame, share: float) -> DataFrame:
     """Of candidate pairs (``line``, ``earlier``), the lines with a similar earlier one."""
-    pairs = staged(pairs.distinct(), "line-pairs")
-    wanted = pairs.select("line").union(pairs.select("earlier")).distinct()
-    wanted = wanted.groupBy("line.doc_id").agg(F.collect_set("line.pos").alias("places"))
-    sets = staged(
-        docs.join(wanted, "doc_id")
+    pairs = staged(_within_reach(lines, staged(pairs.distinct(), "line-pairs"), share), "close-pairs")
+    places = _members(pairs).groupBy("line.doc_id").agg(F.collect_set("line.pos").alias("places"))
+    words = staged(
+        docs.join(places, "doc_id")
         .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("places").alias("pos"))
-        .select(F.struct("doc_id", "pos").alias("of"), _line_words(F.get("lines", "pos")).alias("words")),
+        .select(F.struct("doc_id", "pos").alias("line"), F.array_distinct(_plain_words(_plain(F.get("lines", "pos")))).alias("own")),
         "line-words",
     )
-    both = pairs.join(sets.toDF("line", "a"), "line").join(sets.toDF("earlier", "b"), "earlier")
     common = F.size(F.array_intersect("a", "b"))
-    return both.filter(common >= (F.size("a") + F.size("b") - common) * share - 1e-9).select("line").distinct()
+    return _both(pairs, words).filter(common >= (F.size("a") + F.size("b") - common) * share - 1e-9).select("line").distinct()
 
 
 def repeated_lines(docs: DataFrame, share: float = 0.8, group: int = 64) -> DataFrame:
@@ -147,10 +166,10 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, group: int = 64) -> Data
     earliest = crowded.groupBy("word").agg(F.min(F.struct("line", "n", "at", "parity")).alias("first"))
     by_first = crowded.join(earliest, "word").filter((F.col("first.line") < F.col("line")) & _room(_parts(""), _parts("first."), share))
     pairs = _earlier(few, few, share).union(by_first.select("line", F.col("first.line").alias("earlier")))
-    near = staged(_similar(docs, pairs, share), "similar-lines")
+    near = staged(_similar(docs, lines, pairs, share), "similar-lines")
 
     open_lines = crowded.join(near, "line", "left_anti")
-    rest = _similar(docs, _earlier(open_lines, crowded, share), share)
+    rest = _similar(docs, lines, _earlier(open_lines, crowded, share), share)
     return copies.union(near.union(rest).select("line.doc_id", "line.pos")).distinct()
 
 
