@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimfold.operators import casts
 from dimfold.operators import films as fm
 from dimfold.operators import scd
 from dimfold.operators.facts import span_status
@@ -89,6 +90,16 @@ def film_cast_track_record(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def actor_collaborations(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of actors with a common film, to find lasting partnerships."""
+    return casts.collaborations(inputs.actor_credits(spark, root))
+
+
+def actor_separation(spark: SparkSession, root: str, start: str | None = None) -> DataFrame:
+    """How many films apart every actor is from ``start``, the smallest id if none is given."""
+    return casts.separation(inputs.actor_credits(spark, root), start)
+
+
 def approx_distinct_actors_per_year(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_per(inputs.actor_credits(spark, root), "year", "actorid", "n_actors")
 
