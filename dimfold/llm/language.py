@@ -10,6 +10,7 @@ distribution over languages; their mean is the text's.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,9 @@ from dimfold.llm.frames import texts
 
 FEATURES = 1 << 16
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+# \w also takes numbers such as "½" and "²", which are no letters
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 _CHAIN, _GROUP_WORDS, _MEMO = 64, 400_000, 400_000
 
 
