@@ -52,6 +52,18 @@ def test_cumulative_actor_rows(snaps):
     assert rows[("a3", 2022)].is_active is False
 
 
+def test_long_lists_are_written_alike(spark, snaps, tmp_path):
+    """Lists written one year at a time hold the same films as those written together."""
+    credits = credits_df(spark, CREDITS)
+    states = fm.actor_snapshots(credits, with_films=False)
+    fm.write_yearly_lists(states, credits, "current_year", f"{tmp_path}/table", f"{tmp_path}/stage", long_list=2)
+    written = spark.read.parquet(f"{tmp_path}/table").select(*snaps.columns)
+    assert by_year(written) == by_year(snaps)
+    # a long list shares its file with no other year's
+    files = written.filter("actorid = 'a1'").select("_metadata.file_path").distinct()
+    assert files.count() == 6 and spark.read.parquet(f"{tmp_path}/stage/lists").count() == 1
+
+
 def test_backfill_then_catch_up(spark, snaps):
     states = snaps.select("actor", "actorid", "quality_class", "is_active", "current_year")
     stored = scd.scd2_backfill(states, ACTOR_DIMENSION, 2018)
