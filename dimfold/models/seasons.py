@@ -41,10 +41,15 @@ class Fitted:
     holdout_auc: float | None = None
 
 
-def _split_by_player(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    players = df.select("player_name").distinct()
-    train_p, test_p = players.randomSplit([1 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=SEED)
-    return df.join(train_p, "player_name"), df.join(test_p, "player_name")
+def _held_out(examples: DataFrame) -> DataFrame:
+    """``examples``, kept for the passes of training, with the flag ``held_out`` for some players."""
+    examples = examples.persist()
+    players = examples.select("player_name").distinct()
+    held = players.randomSplit([1 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=SEED)[1].withColumn("held_out", F.lit(True))
+    flagged = examples.join(held, "player_name", "left").fillna(False, ["held_out"]).persist()
+    flagged.count()
+    examples.unpersist()
+    return flagged
 
 
 def _pipeline(label: str, family: str) -> Pipeline:
@@ -58,21 +63,20 @@ def _pipeline(label: str, family: str) -> Pipeline:
 
 def next_class_examples(snapshots: DataFrame) -> DataFrame:
     """One example per snapshot followed by a played season: features and that season's class."""
-    rows = with_next(snapshots).filter(F.col("next_since") == 0)
-    return history_features(rows.drop("next_since").withColumnRenamed("next_class", "_label")).join(
-        rows.select("player_name", "current_season", F.col("next_class").alias("label_class")),
-        ["player_name", "current_season"],
-    )
+    rows = with_next(history_features(snapshots)).filter(F.col("next_since") == 0)
+    return rows.drop("next_since").withColumnRenamed("next_class", "label_class")
 
 
 def fit_next_class(snapshots: DataFrame) -> Fitted:
-    examples = next_class_examples(snapshots)
-    train, test = _split_by_player(examples)
+    examples = _held_out(next_class_examples(snapshots))
+    train, test = examples.filter("NOT held_out"), examples.filter("held_out")
     model = _pipeline("label_class", "multinomial").fit(train)
     scored = model.transform(test)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
     base = test.agg(F.avg((F.col("scoring_class") == F.col("label_class")).cast("double"))).first()[0] or 0.0
-    return Fitted(_pipeline("label_class", "multinomial").fit(examples), float(acc), float(base))
+    model = _pipeline("label_class", "multinomial").fit(examples)
+    examples.unpersist()
+    return Fitted(model, float(acc), float(base))
 
 
 def score_next_class(fitted: Fitted, current: DataFrame) -> DataFrame:
@@ -94,18 +98,15 @@ def score_next_class(fitted: Fitted, current: DataFrame) -> DataFrame:
 
 def return_examples(snapshots: DataFrame) -> DataFrame:
     """One example per idle snapshot with a following snapshot: did the player play next season?"""
-    rows = with_next(snapshots).filter((F.col("years_since_last_season") > 0) & F.col("next_since").isNotNull())
-    feats = history_features(rows.drop("next_class", "next_since"))
-    labels = rows.select(
-        "player_name", "current_season",
-        F.when(F.col("next_since") == 0, "returned").otherwise("stayed_out").alias("label_class"),
-    )
-    return feats.join(labels, ["player_name", "current_season"])
+    rows = with_next(history_features(snapshots))
+    rows = rows.filter((F.col("years_since_last_season") > 0) & F.col("next_since").isNotNull())
+    label = F.when(F.col("next_since") == 0, "returned").otherwise("stayed_out")
+    return rows.withColumn("label_class", label).drop("next_class", "next_since")
 
 
 def fit_return(snapshots: DataFrame) -> Fitted:
-    examples = return_examples(snapshots)
-    train, test = _split_by_player(examples)
+    examples = _held_out(return_examples(snapshots))
+    train, test = examples.filter("NOT held_out"), examples.filter("held_out")
     model = _pipeline("label_class", "binomial").fit(train)
     scored = model.transform(test)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
@@ -115,7 +116,9 @@ def fit_return(snapshots: DataFrame) -> Fitted:
         "score", vector_to_array("probability")[positive]
     )
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(target)
-    return Fitted(_pipeline("label_class", "binomial").fit(examples), float(acc), float(base), float(auc))
+    model = _pipeline("label_class", "binomial").fit(examples)
+    examples.unpersist()
+    return Fitted(model, float(acc), float(base), float(auc))
 
 
 def score_return(fitted: Fitted, idle: DataFrame) -> DataFrame:

@@ -421,8 +421,7 @@ def player_next_class_model(spark: SparkSession, root: str) -> DataFrame:
     from dimfold.models.seasons import fit_next_class, score_next_class
 
     r = inputs.player_replay(spark, root)
-    snaps = r.snapshots.persist()
-    fitted = fit_next_class(snaps)
+    fitted = fit_next_class(r.snapshots)
     return score_next_class(fitted, r.last_season)
 
 
@@ -431,8 +430,7 @@ def player_return_model(spark: SparkSession, root: str) -> DataFrame:
     from dimfold.models.seasons import fit_return, score_return
 
     r = inputs.player_replay(spark, root)
-    snaps = r.snapshots.persist()
-    fitted = fit_return(snaps)
+    fitted = fit_return(r.snapshots)
     return score_return(fitted, r.last_season.filter(F.col("years_since_last_season") > 0))
 
 

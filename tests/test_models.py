@@ -3,8 +3,9 @@
 import pytest
 
 from tables import data_dir
-from dimfold.models.seasons import fit_next_class, fit_return
+from dimfold.models.seasons import fit_next_class, fit_return, next_class_examples, return_examples
 from dimfold.plans import inputs, players
+from dimfold.schemas import PLAYERS
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +30,10 @@ def test_scores_cover_last_season(spark):
     idle = r.last_season.filter("years_since_last_season > 0").count()
     assert scored.count() == idle
     assert scored.filter("p_return < 0 or p_return > 1").count() == 0
+
+
+def test_examples_need_no_join(spark):
+    """Features and labels come from the same pass over the snapshots."""
+    snapshots = spark.createDataFrame([], PLAYERS)
+    for examples in (next_class_examples(snapshots), return_examples(snapshots)):
+        assert "Join" not in examples._jdf.queryExecution().analyzed().toString()
