@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dimfold.operators import films as fm
 from dimfold.operators import scd
+from dimfold.plans import actors
 from dimfold.schemas import ACTOR_FILMS
 from dimfold.spec import ACTOR_DIMENSION
 
@@ -111,3 +112,13 @@ def test_state_at_equals_snapshot_rows(spark, scale):
         want = full.filter(F.col("current_year") == year)
         got = fm.actor_state_at(credits, year).select(*want.columns)
         assert spark_rows(got) == spark_rows(want), year
+
+
+def test_validation_writes_every_status(spark, tmp_path):
+    """Each status has its own folder, also when no credit has it."""
+    rows = [("c1", "In", 2000, "h1", 7.0), ("c1", "In", 2000, "h1", 7.0), (None, "Nobody", 2000, "h2", 7.0), ("c2", "Out", 1960, "h3", 7.0)]
+    for name, made_up in (("some", rows), ("none", [])):
+        credits_df(spark, made_up).write.parquet(f"{tmp_path}/{name}/actor_films.parquet")
+        checked = actors.actor_films_validation(spark, f"{tmp_path}/{name}")
+        got = sorted((r.actor, r.status) for r in checked.collect())
+        assert got == ([("In", "kept"), ("In", "kept"), ("Nobody", "no_id"), ("Out", "out_of_span")] if made_up else [])
