@@ -16,6 +16,7 @@ from dimfold.functions import POINTS_BANDS, classify
 from dimfold.operators import cumulative as cum
 from dimfold.operators import history as hist
 from dimfold.operators import scd
+from dimfold.operators.dealing import parts_for
 from dimfold.operators.maintenance import backfill_column
 from dimfold.operators.facts import fact_status, late_rows, period_close_times
 from dimfold.operators.integrity import assert_unique_key, key_violations, version_problems, write_checked
@@ -341,11 +342,11 @@ def _backfill(spark: SparkSession, root: str, shared: bool = False) -> tuple[Dat
 
     With ``shared`` the states are checkpointed first (written once under the
     checkpoint directory), so a job that reads them twice does not replay the
-    snapshots twice.
+    snapshots twice, and then dealt by player.
     """
     states = _states(spark, root)
     if shared:
-        states = states.checkpoint()
+        states = states.checkpoint().repartition(parts_for(inputs.player_facts(spark, root)), "player_name")
     return states, scd.scd2_backfill(states, PLAYER_DIMENSION, BACKFILL_THROUGH)
 
 
