@@ -16,6 +16,7 @@ def dealt_to(df) -> set[int]:
 
 @pytest.mark.parametrize("job, table", [
     (players.player_scd_increment_as_written, "player_seasons"),
+    (players.player_scd_increment, "player_seasons"),
 ])
 def test_tasks_follow_the_rows(spark, monkeypatch, job, table):
     monkeypatch.setattr(dealing, "TASK_ROWS", 50)
