@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimfold.operators.dealing import parts_for
 from dimfold.sources import new_location
 from dimfold.sources.buckets import BucketedTable
 from dimfold.streaming.runner import read_feed, run_until_caught_up
 
+#: A table that starts with very many rows gets a bucket for every so many tasks.
+PARTS_PER_BUCKET = 5
+
 
 def keep_greatest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (NULL lowest), then by the
@@ -43,7 +47,9 @@ def latest_per_key_stream(spark: SparkSession, feed_path: str, schema: T.StructT
     table = BucketedTable(spark, f"{work}/table", schema, key, by=key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch if keep is None else batch.filter(keep)
+        parts = parts_for(batch)
+        table.buckets = max(table.buckets, parts // PARTS_PER_BUCKET)  # counts for a new table only
+        rows = (batch if keep is None else batch.filter(keep)).repartition(parts, *key)
         _merge_batch(table, keep_greatest(rows, key, order), lambda both: keep_greatest(both, key, order))
 
     run_until_caught_up(read_feed(spark, feed_path, schema, files_per_batch), handle, f"{work}/checkpoint")

@@ -6,7 +6,8 @@ import pytest
 
 from tables import data_dir
 from dimfold.operators import dealing
-from dimfold.plans import players
+from dimfold.plans import players, streams
+from dimfold.sources import buckets
 
 
 def dealt_to(df) -> set[int]:
@@ -23,3 +24,14 @@ def test_tasks_follow_the_rows(spark, monkeypatch, job, table):
     root = data_dir("sf0.001")
     rows = spark.read.parquet(f"{root}/{table}.parquet").count()
     assert dealt_to(job(spark, root)) == {-(-rows // 50)} and rows > 500
+
+
+def test_large_new_table_gets_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    written = []
+    write = buckets.BucketedTable._write
+    monkeypatch.setattr(buckets.BucketedTable, "_write", lambda table, *args: (written.append(table.buckets), write(table, *args)))
+    root = data_dir("sf0.001")
+    rows = spark.read.parquet(f"{root}/actor_films.parquet").count()
+    assert streams.stream_credit_latest(spark, root).count() > 0
+    assert written == [-(-rows // 10) // 5] and written[0] > 64
