@@ -6,7 +6,7 @@ import pytest
 
 from tables import data_dir
 from dimfold.operators import dealing
-from dimfold.plans import dimensions, inputs, players, streams
+from dimfold.plans import actors, dimensions, inputs, players, streams
 from dimfold.sources import buckets
 
 
@@ -18,6 +18,7 @@ def dealt_to(df) -> set[int]:
 @pytest.mark.parametrize("job, table", [
     (players.player_scd_increment_as_written, "player_seasons"),
     (players.player_scd_increment, "player_seasons"),
+    (actors.film_cast_summary, "actor_films"),
     (lambda spark, root: dimensions._versions(inputs.actor_credits(spark, root), dealing.parts_for(inputs.actor_credits(spark, root))), "actor_films"),
 ])
 def test_tasks_follow_the_rows(spark, monkeypatch, job, table):
