@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimfold.operators.dealing import parts_for
+
 
 def _members(credits: DataFrame) -> DataFrame:
     return credits.filter("actorid IS NOT NULL").select("filmid", "actorid").distinct()
@@ -15,8 +17,9 @@ def collaborations(credits: DataFrame) -> DataFrame:
 
     ``actorid_a`` is the smaller id. A film's year is the smallest on any of its rows.
     """
-    years = credits.groupBy("filmid").agg(F.min("year").alias("year"))
-    members = _members(credits)
+    parts = parts_for(credits)  # for both sides, or the joins deal them again
+    years = credits.groupBy("filmid").agg(F.min("year").alias("year")).repartition(parts, "filmid")
+    members = _members(credits).repartition(parts, "filmid")
     first = members.withColumnRenamed("actorid", "actorid_a").join(years, "filmid")
     return (
         first.join(members.withColumnRenamed("actorid", "actorid_b"), "filmid")

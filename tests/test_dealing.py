@@ -20,6 +20,7 @@ def dealt_to(df) -> set[int]:
     (players.player_scd_increment, "player_seasons"),
     (actors.film_cast_summary, "actor_films"),
     (actors.actor_year_stats, "actor_films"),
+    (actors.actor_collaborations, "actor_films"),
     (lambda spark, root: dimensions._versions(inputs.actor_credits(spark, root), dealing.parts_for(inputs.actor_credits(spark, root))), "actor_films"),
 ])
 def test_tasks_follow_the_rows(spark, monkeypatch, job, table):
