@@ -2,15 +2,16 @@
 
 Every word is a restaurant whose customers are the words that followed it, and
 the tables at which a word is served there are customers of the one parent
-restaurant that all of them share. Gibbs sampling moves customers between
-tables; averaged over the samples, the seating gives each word's probability.
+restaurant that all of them share. Gibbs sampling goes back and forth between
+the customers of both levels and their discounts and strengths; averaged over
+the samples, the seating gives each word's probability.
 
 Texts stay in chunks. A chunk asks for its distinct word pairs and words only,
 packed by the shard that keeps them, and a shard answers in the same order:
 
-1. Shards of word pairs count the pairs of all chunks and seat their customers,
+1. Shards of word pairs count the pairs of all chunks and sample both levels,
    with the parent as their own tables show it.
-2. Shards of words add up the tables of all shards and seat the parent.
+2. Shards of words add up the tables of all shards and sample the parent.
 3. Every chunk scores its texts with the answers.
 
 A frequent word's restaurant is spread over several shards.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from dimfold.llm.frames import lower_ascii, staged, words
 
-#: Discount and strength of the parent restaurant and of the others.
+#: Discount and strength from which sampling starts, of the parent restaurant and of the others.
 PARENT, CHILD = (0.6, 10.0), (0.8, 5.0)
 #: Moves of every word's customers before samples count, and those that count.
 BURN_IN, SAMPLES = 10, 10
@@ -48,15 +49,48 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def draw_rule(
+    rule: tuple[float, float], guests: np.ndarray, opened: np.ndarray, size: np.ndarray, random: np.random.Generator
+) -> tuple[float, float]:
+    """Discount and strength drawn given a seating, by Teh's auxiliary variables.
+
+    ``guests`` and ``opened`` are the customers and tables of each restaurant,
+    ``size`` the customers at each table; tables for one may be left out. The
+    priors are Beta(1, 1) and Gamma(1, 1).
+    """
+    discount, strength = rule
+
+    def larger(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """1, 2, 3... and how many of ``x`` exceed each."""
+        n = len(x) - np.cumsum(np.bincount(x))[1:-1]
+        return np.arange(1, len(n) + 1), n
+
+    at, n = larger(opened)
+    strong = random.binomial(n, strength / (strength + discount * at))
+    new = (n - strong).sum()
+    at, n = larger(size)
+    old = (n - random.binomial(n, (at - 1) / (at - discount))).sum()
+    spread = np.log(random.beta(strength + 1, guests[guests > 1] - 1)).sum()
+    return float(np.clip(random.beta(1 + new, 1 + old), 1e-3, 0.999)), float(max(random.gamma(1 + strong.sum()) / (1 - spread), 1e-3))
+
+
 def seat(
-    customers: np.ndarray, restaurant: np.ndarray, rule: tuple[float, float], parent: Callable[[np.ndarray], np.ndarray], random: np.random.Generator
+    customers: np.ndarray,
+    restaurant: np.ndarray,
+    rule: tuple[float, float],
+    parent: Callable[[np.ndarray], np.ndarray],
+    random: np.random.Generator,
+    moves: tuple[int, int] = (BURN_IN, SAMPLES),
+    sampled: Callable[[tuple[float, float], np.ndarray, np.ndarray], tuple[float, float]] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Tables at which each dish's ``customers`` sit, in the last sample and on average.
 
     A dish is a word in one ``restaurant``; ``parent`` gives the dishes'
     probabilities in the parent restaurant from their tables. Each move lets
     one random customer of every dish leave and sit down again, and takes all
-    other dishes as they were before it.
+    other dishes as they were before it. After each move ``sampled`` may sample
+    all else from the rule, the tables of each dish and the customers at each
+    table (without dishes of one customer), and return the next rule.
     """
     discount, strength = rule
     tables = np.ones(len(customers), np.int64)
@@ -64,16 +98,18 @@ def seat(
     def new_table() -> np.ndarray:
         return (strength + discount * np.bincount(restaurant, tables)[restaurant]) * parent(tables)
 
-    # start from the expected number of tables, evenly filled
+    # start from the expected number of tables, some much fuller than others
     weight = new_table()
     tables = np.clip(1 + weight * np.log((weight + customers) / (weight + 1)), 1, customers).astype(np.int64)
     many = np.flatnonzero(customers > 1)
     people, taken = customers[many], tables[many]
-    of = np.repeat(np.arange(len(many)), taken)
-    at = np.arange(len(of)) - np.repeat(np.cumsum(taken) - taken, taken)
-    size = people[of] // taken[of] + (at < people[of] % taken[of])
-    mean = np.zeros(len(customers))
-    for move in range(BURN_IN + SAMPLES):
+    of, first = np.repeat(np.arange(len(many)), taken), np.cumsum(taken) - taken
+    pull = random.standard_gamma(1 - discount, len(of)) + 1e-9
+    size = 1 + ((people - taken)[of] * pull / np.bincount(of, pull, len(many))[of]).astype(np.int64)
+    size[first] += people - np.bincount(of, size, len(many)).astype(np.int64)
+    del weight, first, pull
+    mean, (burn_in, samples) = np.zeros(len(customers)), moves
+    for move in range(burn_in + samples):
         leaves = np.searchsorted(np.cumsum(size), np.cumsum(people) - people + random.integers(0, people), "right")
         size[leaves] -= 1
         taken = np.bincount(of[size > 0], minlength=len(many))
@@ -88,11 +124,50 @@ def seat(
         of, size = np.insert(of, last[new] + 1, new), np.insert(size, last[new] + 1, 1)
         of, size = of[size > 0], size[size > 0]
         tables[many] = np.bincount(of, minlength=len(many))
-        if move >= BURN_IN:
-            mean += tables / SAMPLES
+        if sampled:
+            discount, strength = sampled((discount, strength), tables, size)
+        if move >= burn_in:
+            mean += tables / samples
     return tables, mean
 
 
+class Restaurants:
+    """Restaurants of one level whose discount and strength are sampled along with the seating.
+
+    ``dish`` numbers the words served, from 0. With ``above``, all restaurants
+    share one parent, whose customers are their tables: both levels and both
+    rules are sampled back and forth. Without, all words are equally likely there.
+    """
+
+    def __init__(self, restaurant: np.ndarray, dish: np.ndarray, rule: tuple[float, float], random: np.random.Generator, above: bool = False):
+        self.restaurant, self.dish, self.rule, self.random = restaurant, dish, rule, random
+        self.words = int(dish.max()) + 1
+        every = np.arange(self.words)
+        self.above = Restaurants(np.zeros(self.words, np.int64), every, PARENT, random) if above else None
+        self.opened = np.ones(self.words)
+
+    def parent(self, tables: np.ndarray) -> np.ndarray:
+        if not self.above:
+            return np.full(len(tables), 1 / self.words)
+        (discount, strength), served = self.above.rule, np.bincount(self.dish, tables, self.words)
+        kept = np.maximum(served - discount * self.opened, 0)
+        return ((kept + (strength + served.sum() - kept.sum()) / self.words) / (strength + served.sum()))[self.dish]
+
+    def seat(self, customers: np.ndarray, moves: tuple[int, int] = (BURN_IN, SAMPLES)) -> tuple[np.ndarray, np.ndarray]:
+        """As the function ``seat``; ``rule`` becomes the mean of its samples."""
+        guests, rules = np.bincount(self.restaurant, customers).astype(np.int64), []
+
+        def sampled(rule: tuple[float, float], tables: np.ndarray, size: np.ndarray) -> tuple[float, float]:
+            if self.above:
+                self.opened, _ = self.above.seat(np.bincount(self.dish, tables, self.words).astype(np.int64), (0, 1))
+            rules.append(draw_rule(rule, guests, np.bincount(self.restaurant, tables).astype(np.int64), size, self.random))
+            return rules[-1]
+
+        found = seat(customers, self.restaurant, self.rule, self.parent, self.random, moves, sampled)
+        self.rule = tuple(np.mean(rules[moves[0] :], axis=0).tolist())
+        return found
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
     names = ["chunk", "kind", "part", "ids", "a", "b", "c", "total"]
@@ -125,19 +200,25 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Chunk:
-    """The distinct words and pairs of one chunk, and in which shard each is kept."""
+    """The distinct words of one chunk and, once ``paired``, its distinct pairs, with the shard that keeps each."""
 
     def __init__(self, a: bytes, b: bytes, c: bytes, shards: int, wide: dict[int, int]):
         self.words, self.tokens, sizes = unpack(a, np.uint64), unpack(b, np.int32), unpack(c, np.int64)
         self.sizes = np.abs(sizes)
         self.learned = np.repeat(sizes > 0, self.sizes)
+        self.shards, self.wide = shards, wide
+        self.word_shard = (self.words * _SPREAD >> np.uint64(33)).astype(np.int64) % shards
+
+    def paired(self) -> _Chunk:
         # each text ends with the end mark, which is also what comes before the next
         before = np.concatenate([self.tokens[-1:], self.tokens[:-1]]).astype(np.int64)
-        pairs, self.pair_of = np.unique(before << 32 | self.tokens, return_inverse=True)
-        self.first, self.second = pairs >> 32, pairs & 0xFFFFFFFF
-        self.word_shard = (self.words * _SPREAD >> np.uint64(33)).astype(np.int64) % shards
-        width = np.array([wide.get(w, 1) for w in self.words.tolist()]) if wide else np.ones(len(self.words), np.int64)
-        self.pair_shard = (self.word_shard[self.first] + (self.words[self.second] >> np.uint64(20)).astype(np.int64) % width[self.first]) % shards
+        before <<= 32
+        before |= self.tokens
+        pairs, of = np.unique(before, return_inverse=True)
+        self.pair_of, self.first, self.second = (x.astype(np.int32) for x in (of, pairs >> 32, pairs & 0xFFFFFFFF))
+        width = np.array([self.wide.get(w, 1) for w in self.words.tolist()]) if self.wide else np.ones(len(self.words), np.int64)
+        self.pair_shard = (self.word_shard[self.first] + (self.words[self.second] >> np.uint64(20)).astype(np.int64) % width[self.first]) % self.shards
+        return self
 
 
 def _slices(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -151,6 +232,14 @@ def _joined(rows: list[dict], column: str, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(unpack(r[column], kind) for r in rows)])
 
 
+def _distinct_pairs(rows: list[dict]) -> tuple[np.ndarray, ...]:
+    """Where each pair of ``rows`` stands among the distinct ones, and the count and words of those."""
+    pairs = [unpack(r["a"], np.uint64)[unpack(r["b"], np.int32)].reshape(2, -1) for r in rows]
+    (first, second), count = np.concatenate(pairs, 1), _joined(rows, "c", np.int32)
+    _, one, where = np.unique((first ^ first >> np.uint64(29)) * _SPREAD + second, return_index=True, return_inverse=True)
+    return where.astype(np.int32), np.bincount(where, count).astype(np.int64), first[one], second[one]
+
+
 def _answers(rows: list[dict], **columns: np.ndarray) -> list[tuple]:
     """``columns``, cut into what each of the asking ``rows`` gets."""
     cuts = np.cumsum([r["total"] for r in rows])[:-1]
@@ -197,7 +286,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            x = _Chunk(row["a"], row["b"], row["c"], shards, wide)
+            x = _Chunk(row["a"], row["b"], row["c"], shards, wide).paired()
             count = np.bincount(x.pair_of, x.learned).astype(np.int32)
             for part, at in _slices(x.pair_shard):
                 used, places = np.unique(np.concatenate([x.first[at], x.second[at]]), return_inverse=True)
@@ -211,26 +300,25 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def seat_pairs(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: r["chunk"])
-        pairs = [unpack(r["a"], np.uint64)[unpack(r["b"], np.int32)].reshape(2, -1) for r in rows]
-        (first, second), count = np.concatenate(pairs, 1), _joined(rows, "c", np.int32)
-        _, one, where = np.unique((first ^ first >> np.uint64(29)) * _SPREAD + second, return_index=True, return_inverse=True)
-        customers = np.bincount(where, count).astype(np.int64)
+        where, customers, first, second = _distinct_pairs(rows)
+        rows = [r | {"a": None, "b": None, "c": None} for r in rows]
         seen = np.flatnonzero(customers)
-        places, restaurant = np.unique(first[one[seen]], return_inverse=True)
-        dishes, dish = np.unique(second[one[seen]], return_inverse=True)
-        strength = PARENT[1]
-
-        def parent(tables: np.ndarray) -> np.ndarray:
-            served = np.bincount(dish, tables)
-            return ((served + strength / len(dishes)) / (served.sum() + strength))[dish]
-
+        places, restaurant = np.unique(first[seen], return_inverse=True)
+        dishes, dish = np.unique(second[seen], return_inverse=True)
+        del first, second
         kept, out = np.zeros(len(customers), np.float32), []
         if len(seen):
-            tables, mean = seat(customers[seen], restaurant, CHILD, parent, np.random.default_rng(rows[0]["part"]))
-            kept[seen] = customers[seen] - CHILD[0] * mean
-            for words_, sums, kind in ((places, np.bincount(restaurant, mean), 3), (dishes, np.bincount(dish, tables), 4)):
+            level = Restaurants(restaurant, dish, CHILD, np.random.default_rng(rows[0]["part"]), above=True)
+            tables, mean = level.seat(customers[seen])
+            discount, strength = level.rule
+            kept[seen] = customers[seen] - discount * mean
+            # whole numbers take a fraction of the bytes of their products with the discount
+            opened = np.rint(np.bincount(restaurant, mean) * SAMPLES)
+            for words_, sums, unit, kind in ((places, opened, discount / SAMPLES, 3), (dishes, np.bincount(dish, tables), 1.0, 4)):
                 shard = (words_ * _SPREAD >> np.uint64(33)).astype(np.int64) % shards
-                out += [(None, kind, part, None, pack(words_[at]), pack(sums[at]), None, len(at)) for part, at in _slices(shard)]
+                sums, unit = sums.astype(np.int64), np.array([unit]).tobytes()
+                out += [(None, kind, part, None, pack(words_[at]), pack(sums[at]), unit, len(at)) for part, at in _slices(shard)]
+            out.append((None, 0, 0, None, np.array([customers.sum(), strength * customers.sum()]).tobytes(), None, None, None))
         return pa.Table.from_batches([_batch(_answers(rows, a=kept[where]) + out)])
 
     def seat_words(table: pa.Table) -> pa.Table:
@@ -238,38 +326,45 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         asked = [r for r in rows if r["kind"] == 2]
         found, where = np.unique(_joined(asked, "a", np.uint64), return_inverse=True)
         count = np.bincount(where, _joined(asked, "b", np.int32), minlength=len(found)).astype(np.int64)
-        tables, served = (
-            np.bincount(np.searchsorted(found, _joined(of, "a", np.uint64)), _joined(of, "b", np.float64), minlength=len(found))
-            for of in ([r for r in rows if r["kind"] == kind] for kind in (3, 4))
-        )
-        seen, kept, mean = np.flatnonzero(served), np.zeros(len(found)), np.zeros(0)
+        freed, served = np.zeros((2, len(found)))
+        for r in rows:
+            if r["kind"] > 2:
+                at = np.searchsorted(found, unpack(r["a"], np.uint64))
+                (freed if r["kind"] == 3 else served)[at] += unpack(r["b"], np.int64) * np.frombuffer(r["c"])
+        seen, kept, strength = np.flatnonzero(served), np.zeros(len(found)), 0.0
         if len(seen):
-            even = np.full(len(seen), 1 / len(seen))
             customers = served[seen].astype(np.int64)
-            _, mean = seat(customers, np.zeros(len(seen), np.int64), PARENT, lambda _: even, np.random.default_rng(rows[0]["part"]))
-            kept[seen] = customers - PARENT[0] * mean
-        totals = np.array([count.sum(), np.count_nonzero(count), served.sum(), mean.sum()])
-        out = _answers(asked, a=count[where], b=tables[where], c=kept[where])
+            level = Restaurants(np.zeros(len(seen), np.int64), np.arange(len(seen)), PARENT, np.random.default_rng(rows[0]["part"]))
+            _, mean = level.seat(customers)
+            discount, strength = level.rule
+            kept[seen] = customers - discount * mean
+        totals = np.array([count.sum(), np.count_nonzero(count), served.sum(), kept.sum(), strength * served.sum()])
+        out = _answers(asked, a=count[where], b=freed.astype(np.float32)[where], c=kept.astype(np.float32)[where])
         return pa.Table.from_batches([_batch([*out, (None, 5, 0, None, totals.tobytes(), None, None, None)])])
 
     pairs = staged(chunks.mapInArrow(ask_pairs, _ROWS).groupBy("part").applyInArrow(seat_pairs, _ROWS), "seated-pairs")
     single = chunks.mapInArrow(ask_words, _ROWS).union(pairs.filter("kind > 2")).groupBy("part").applyInArrow(seat_words, _ROWS)
     single = staged(single, "seated-words")
-    totals = [np.frombuffer(r["a"]) for r in single.filter("kind = 5").select("a").collect()]
-    n, v, served, tables = np.sum(totals, axis=0) if totals else np.zeros(4)
+
+    def totals(rows: DataFrame, n: int) -> np.ndarray:
+        return np.sum([np.zeros(n), *(np.frombuffer(r["a"]) for r in rows.select("a").collect())], axis=0)
+
+    n, v, served, kept_above, s1 = totals(single.filter("kind = 5"), 5)
+    seated, s2 = totals(pairs.filter("kind = 0"), 2)
+    # shards sample their own rules; a common strength keeps probabilities whole
+    s1, s2 = s1 / served if served else PARENT[1], s2 / seated if seated else CHILD[1]
 
     def score(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: (r["kind"], r["part"]))
-        x = _Chunk(rows[0]["a"], rows[0]["b"], rows[0]["c"], shards, wide)
+        x = _Chunk(rows[0]["a"], rows[0]["b"], rows[0]["c"], shards, wide).paired()
         of_pairs, of_words = [r for r in rows if r["kind"] == 1], [r for r in rows if r["kind"] == 2]
         pair_order, word_order = np.argsort(x.pair_shard, kind="stable"), np.argsort(x.word_shard, kind="stable")
         kept = np.empty(len(x.first))
         kept[pair_order] = _joined(of_pairs, "a", np.float32)
-        count, opened, parent = np.empty((3, len(x.words)))
-        count[word_order], opened[word_order], parent[word_order] = (_joined(of_words, c, k) for c, k in (("a", np.int64), ("b", np.float64), ("c", np.float64)))
-        (d1, s1), (d2, s2) = PARENT, CHILD
-        parent = (parent + (s1 + d1 * tables) / (v + 1)) / (s1 + served)
-        chance = (kept + (s2 + d2 * opened[x.first]) * parent[x.second]) / (s2 + count[x.first])
+        count, freed, parent = np.empty((3, len(x.words)))
+        count[word_order], freed[word_order], parent[word_order] = (_joined(of_words, c, k) for c, k in (("a", np.int64), ("b", np.float32), ("c", np.float32)))
+        parent = (parent + (s1 + served - kept_above) / (v + 1)) / (s1 + served)
+        chance = (kept + (s2 + freed[x.first]) * parent[x.second]) / (s2 + count[x.first])
         starts = np.cumsum(x.sizes) - x.sizes
         per_text = lambda values: np.add.reduceat(values, starts)
         base = np.log10((count + 0.5) / (n + 0.5 * (v + 1)))

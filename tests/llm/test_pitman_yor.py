@@ -25,6 +25,38 @@ def test_seating_follows_the_exact_posterior(chance):
     assert mean.mean() == pytest.approx(weights @ [1, 2, 3] / weights.sum(), abs=0.02)
 
 
+def test_rules_follow_the_exact_posterior():
+    """Discount and strength for a fixed seating, against the posterior summed over a grid."""
+    sizes = [[9, 4, 2, 1, 1, 1], [5, 1, 1], [3, 3, 1, 1], [12, 1]]
+    d, s = np.meshgrid(np.linspace(0.0025, 0.9975, 200), np.linspace(0.025, 24.975, 500), indexing="ij")
+    log = -s
+    for tables in sizes:
+        log = log + sum(np.log(s + d * i) for i in range(1, len(tables))) - sum(np.log(s + i) for i in range(1, sum(tables)))
+        log = log + sum(np.log(j - d) for n in tables for j in range(1, n))
+    weight = np.exp(log - log.max())
+    guests, opened, size = np.array([sum(t) for t in sizes]), np.array([len(t) for t in sizes]), np.array(sum(sizes, []))
+    rule, drawn, random = (0.5, 1.0), [], np.random.default_rng(1)
+    for _ in range(20_000):
+        rule = pitman_yor.draw_rule(rule, guests, opened, size, random)
+        drawn.append(rule)
+    assert np.mean(drawn, 0) == pytest.approx([(weight * x).sum() / weight.sum() for x in (d, s)], rel=0.05)
+
+
+def test_both_levels_and_their_rules_are_sampled():
+    """Words that follow every other word once need a strong parent, words with one follower do not."""
+    def rule_of(restaurant, dish, customers):
+        level = pitman_yor.Restaurants(restaurant, dish, pitman_yor.CHILD, np.random.default_rng(1), above=True)
+        tables, _ = level.seat(customers)
+        assert (tables >= 1).all() and (tables <= customers).all()
+        assert level.above.rule != pitman_yor.PARENT
+        return level.rule[0]
+
+    every = np.arange(60)
+    varied = rule_of(np.repeat(every, 60), np.tile(every, 60), np.ones(3600, np.int64))
+    fixed = rule_of(every, every % 20, np.full(60, 50))
+    assert fixed < 0.5 < varied
+
+
 def plain(rows):
     """Counts and the score of single words, per row of (id, text, learned)."""
     lower = lambda t: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "")
