@@ -2,7 +2,7 @@
 and the dimension backfill shuffles once."""
 
 from tables import data_dir
-from dimfold.operators import scd
+from dimfold.operators import films, scd
 from dimfold.plans import actors, inputs, players
 from dimfold.spec import PLAYER_DIMENSION
 
@@ -38,3 +38,9 @@ def test_scan_reads_only_needed_columns(spark):
     df = actors.actor_year_grid(spark, root)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<actorid:string,year:int>" in text
+
+
+def test_year_step_adds_up_each_film_list_once(spark):
+    credits = inputs.actor_credits(spark, data_dir("sf0.01"))
+    step = films.actor_year_step(films.film_lists(credits, hi=2021), credits, 2022)
+    assert step._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1
