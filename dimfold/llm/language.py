@@ -26,7 +26,9 @@ FEATURES = 1 << 16
 UNKNOWN = "und"
 # \w also takes numbers such as "½" and "²", which are no letters
 _NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+# runs of plain letters are found much faster than by the whole class
+_WORD = re.compile(rf"(?:[a-z]+|[^\W\d_{_NUMBERS}])+")
+_PLAIN_WORD = re.compile("[a-z]+")
 _CHAIN, _GROUP_WORDS, _MEMO = 64, 400_000, 400_000
 
 
@@ -37,6 +39,12 @@ class LanguageModel:
     transitions: np.ndarray  # from x to
 
 
+def letter_words(text: str) -> list[str]:
+    """Runs of letters in ``text``, in lower case."""
+    text = text.lower()
+    return (_PLAIN_WORD if text.isascii() else _WORD).findall(text)
+
+
 def features(word: str) -> list[int]:
     """Hashed features of a lower-case word."""
     edged = f"<{word}>"
@@ -70,7 +78,7 @@ def train(samples: list[tuple[str, str]], chains: int = 3000, passes: int = 4, s
     """Learn from (language, text) pairs with adaptive gradient steps."""
     by_language: dict[str, list[list[str]]] = {}
     for language, text in samples:
-        if words := _WORD.findall(text.lower()):
+        if words := letter_words(text):
             by_language.setdefault(language, []).append(words)
     languages = tuple(sorted(by_language))
     n, random = len(languages), np.random.default_rng(seed)
@@ -171,7 +179,7 @@ class Labeller:
         if not self.model.languages:
             return out
         for place in sorted(range(len(values)), key=lambda i: len(values[i] or "")):
-            if words := _WORD.findall((values[place] or "").lower()):
+            if words := letter_words(values[place] or ""):
                 held.append((place, words))
                 size += len(words)
                 if size > _GROUP_WORDS:
