@@ -20,6 +20,8 @@ from dimfold.llm.frames import texts
 from dimfold.llm.tokens import word_memo
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+#: What a task holds beside the ids to pack: rows on their way out, and known words.
+_BATCH_ROWS, _KNOWN_WORDS = 500, 600_000
 
 
 def fullest(counts: Counter, capacity: int) -> Counter:
@@ -108,7 +110,7 @@ def pack_documents(
         )
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, first = word_memo(tokenizer), TaskContext.get().partitionId() << 32
+        memo, first = word_memo(tokenizer, _KNOWN_WORDS), TaskContext.get().partitionId() << 32
         held, size = [], 0
 
         def flush():
@@ -116,7 +118,7 @@ def pack_documents(
             rows = []
             for row in placed(held, first):
                 rows.append(row)
-                if len(rows) == 5000:
+                if len(rows) == _BATCH_ROWS:
                     first = row[4]
                     yield batch_of(rows)
                     rows = []

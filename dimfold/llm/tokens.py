@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable
+import re
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -37,40 +39,70 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+class _Words(dict):
+    """Ids of words, found when a word is first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.find(word)
+        return ids
+
+
 class WordMemo:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering words.
 
     Splitting at single spaces is exact for byte-level tokenizers, which never
     join text across a space that follows a visible character; texts with
-    other white space beside a space are encoded in one call. The memory holds
-    at most ``size`` words and starts anew when full. ``text`` is the tokenizer file.
+    other white space beside a space are encoded in one call. The memory starts
+    anew before a text whose words could take it over ``size``. ``text`` is the
+    tokenizer file.
     """
 
-    def __init__(self, text: str, size: int = 1_200_000):
+    def __init__(self, text: str, size: int):
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.size = size
-        self.words: dict[str, bytes] = {}
+        self.words = _Words(self._word)
+        self.inner = _Words(lambda piece: self._piece(piece, ""))
         spec = json.loads(text)
         self.lower = spec["normalizer"] is not None
         self.lead = "" if self.lower else "Ġ"
         self.letters = _byte_letters()
+        # letters, digits, line feeds and ASCII punctuation; an apostrophe can belong to the letters after it
+        self.pieces = re.compile(r"[^\W\d_]+|\n|[!-&(-/:-@\[-`{-~]+|" + ("[0-9]" if self.lower else "[0-9]+"))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _piece(self, piece: str, lead: str) -> bytes:
+        """Ids of what the model sees as one piece."""
+        if self.lower:
+            piece = piece.lower()
+        if not piece.isascii() or piece == "\n":
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(lead + piece)]).tobytes()
+
     def _word(self, word: str) -> bytes:
-        """Ids of a word after a space. A word of letters alone is one piece for the model."""
-        if not word.isalpha() or self.lower and not (word.isascii() or is_normalized("NFC", word) and "İ" not in word and "Σ" not in word):
+        """Ids of a word after a space."""
+        if self.lower and not (word.isascii() or is_normalized("NFC", word) and "İ" not in word and "Σ" not in word):
             return self._whole(" " + word)
-        piece = word.lower() if self.lower else word
-        if not piece.isascii():
-            piece = piece.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(self.lead + piece)], dtype="<u4").tobytes()
+        if word.isalpha():
+            return self._piece(word, self.lead)
+        pieces = self.pieces.findall(word)
+        # what is left out, and numbers and marks among the letters, follow rules of their own
+        if sum(map(len, pieces)) < len(word) or "\n\n" in word or not all(p.isascii() or p.isalpha() for p in pieces):
+            return self._whole(" " + word)
+        first, *rest = pieces
+        if self.lower:
+            rest = [p for p in rest if p != "\n"]
+        return (self.words.get(first) or self._piece(first, self.lead)) + b"".join(map(self.inner.__getitem__, rest))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as bytes; NULL counts as empty."""
-        out, words = [], self.words
+        out = []
         for text in texts:
             if not text:
                 out.append(b"")
@@ -78,19 +110,16 @@ class WordMemo:
                 out.append(self._whole(text))
             else:
                 first, *rest = text.split(" ")
-                missing = set(rest).difference(words)
-                if len(words) + len(missing) > self.size:
-                    words.clear()
-                    missing = set(rest)
-                for word in missing:
-                    words[word] = self._word(word)
-                out.append(self._whole(first) + b"".join(map(words.__getitem__, rest)))
+                if len(self.words) + len(self.inner) + len(rest) > self.size:
+                    self.words.clear()
+                    self.inner.clear()
+                out.append(self._whole(first) + b"".join(map(self.words.__getitem__, rest)))
         return out
 
 
 @lru_cache(maxsize=2)
-def word_memo(path: str) -> WordMemo:
-    """One memory for each tokenizer file and Python worker."""
+def word_memo(path: str, size: int = 1_200_000) -> WordMemo:
+    """One memory for each tokenizer file and Python worker. A million words take some 170 MB."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     with open(path, encoding="utf-8") as f:
-        return WordMemo(f.read())
+        return WordMemo(f.read(), size)
