@@ -104,13 +104,14 @@ def cumulate_step(previous: DataFrame, incoming: DataFrame, period_value: int,
 
 
 def cumulate_replay(start: DataFrame, facts: DataFrame, start_period: int | None,
-                    last_period: int, key: str = "player_name") -> DataFrame:
+                    last_period: int, key: str = "player_name", parts: int | None = None) -> DataFrame:
     """Every snapshot from ``start_period + 1`` through ``last_period``.
 
     ``start`` holds the stored snapshot rows of ``start_period`` (possibly
     none); ``facts`` one fact per entity and period, all after
     ``start_period``. The rows equal repeating ``cumulate_step`` once per
-    period, including periods without any facts.
+    period, including periods without any facts. With ``parts`` the entities
+    are dealt to that many tasks.
     """
     if start_period is None:
         first = scalar(facts, F.min("season"))
@@ -141,6 +142,8 @@ def cumulate_replay(start: DataFrame, facts: DataFrame, start_period: int | None
         F.lit(True).alias("_played"),
     )
     events = base.unionByName(played)
+    if parts:
+        events = events.repartition(parts, key)
     w = Window.partitionBy(key).orderBy("_period")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     folded = events.select(

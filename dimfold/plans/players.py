@@ -326,13 +326,13 @@ def class_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # --- type-2 dimension ------------------------------------------------------
 
-def _states(spark: SparkSession, root: str) -> DataFrame:
+def _states(spark: SparkSession, root: str, parts: int | None = None) -> DataFrame:
     """Tracked state of every snapshot; the history arrays are pruned away.
 
     Jobs that read it twice (versions and one season) plan the same subtree
     twice, and Spark reuses its shuffles.
     """
-    return inputs.player_replay(spark, root).snapshots.select(
+    return inputs.player_replay(spark, root, parts=parts).snapshots.select(
         "player_name", "scoring_class", "is_active", "current_season"
     )
 
@@ -342,11 +342,12 @@ def _backfill(spark: SparkSession, root: str, shared: bool = False) -> tuple[Dat
 
     With ``shared`` the states are checkpointed first (written once under the
     checkpoint directory), so a job that reads them twice does not replay the
-    snapshots twice, and then dealt by player.
+    snapshots twice. Both the replay and the states are dealt by player.
     """
-    states = _states(spark, root)
+    parts = parts_for(inputs.player_facts(spark, root)) if shared else None
+    states = _states(spark, root, parts)
     if shared:
-        states = states.checkpoint().repartition(parts_for(inputs.player_facts(spark, root)), "player_name")
+        states = states.checkpoint().repartition(parts, "player_name")
     return states, scd.scd2_backfill(states, PLAYER_DIMENSION, BACKFILL_THROUGH)
 
 

@@ -30,6 +30,14 @@ def test_tasks_follow_the_rows(spark, monkeypatch, job, table):
     assert dealt_to(job(spark, root)) == {-(-rows // 50)} and rows > 500
 
 
+def test_replay_deals_facts_and_players(spark):
+    root = data_dir("sf0.001")
+    dealt = inputs.player_replay(spark, root, parts=7).snapshots
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r", 7\), REPARTITION_BY_NUM", plan)) == 2
+    assert dealt.exceptAll(inputs.player_replay(spark, root).snapshots).count() == 0
+
+
 def test_large_new_table_gets_more_buckets(spark, monkeypatch):
     monkeypatch.setattr(dealing, "TASK_ROWS", 10)
     written = []
