@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimfold.sources import new_location
+from dimfold.sources import staged
+
+__all__ = ["SPACES", "lower_ascii", "staged", "texts", "words"]
 
 #: A word, as all operators count it: a run of anything but ASCII white space.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -20,14 +22,6 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     )
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared folder and read back, which
-    cuts its lineage and survives lost executors."""
-    path = new_location(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """Array of the words of ``text``; empty for a text without any."""
     return F.filter(F.split(text, SPACES), lambda w: w != "")

@@ -31,7 +31,9 @@ def _mean(values: Column) -> Column:
 
 
 def history_features(snapshots: DataFrame) -> DataFrame:
-    """Snapshot key, tracked state and numeric features (NULLs as 0)."""
+    """Snapshot key, tracked state and numeric features (NULLs as 0). Rows of features pass as they are."""
+    if {f"f_{k}" for k in FEATURES} <= set(snapshots.columns):
+        return snapshots
     h = F.col("season_stats")
     pts = F.filter(F.transform(h, lambda x: x["pts"].cast("double")), lambda p: p.isNotNull())
     prev = F.try_element_at(h, F.lit(-2))

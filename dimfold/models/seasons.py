@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimfold.models.features import FEATURES, history_features, with_next
+from dimfold.sources import staged
 
 HOLDOUT_SHARE = 0.2
 SEED = 7
@@ -42,14 +43,12 @@ class Fitted:
 
 
 def _held_out(examples: DataFrame) -> DataFrame:
-    """``examples``, kept for the passes of training, with the flag ``held_out`` for some players."""
-    examples = examples.persist()
-    players = examples.select("player_name").distinct()
-    held = players.randomSplit([1 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=SEED)[1].withColumn("held_out", F.lit(True))
-    flagged = examples.join(held, "player_name", "left").fillna(False, ["held_out"]).persist()
-    flagged.count()
-    examples.unpersist()
-    return flagged
+    """``examples`` with the flag ``held_out`` for some players, by a hash of their names.
+
+    Written once for the passes of training, which leaves the memory to Spark ML.
+    """
+    held = F.pmod(F.xxhash64("player_name", F.lit(SEED)), F.lit(1000)) < HOLDOUT_SHARE * 1000
+    return staged(examples.withColumn("held_out", held).drop("player_name", "current_season"), "season_examples")
 
 
 def _pipeline(label: str, family: str) -> Pipeline:
@@ -75,7 +74,6 @@ def fit_next_class(snapshots: DataFrame) -> Fitted:
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] or 0.0
     base = test.agg(F.avg((F.col("scoring_class") == F.col("label_class")).cast("double"))).first()[0] or 0.0
     model = _pipeline("label_class", "multinomial").fit(examples)
-    examples.unpersist()
     return Fitted(model, float(acc), float(base))
 
 
@@ -117,7 +115,6 @@ def fit_return(snapshots: DataFrame) -> Fitted:
     )
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(target)
     model = _pipeline("label_class", "binomial").fit(examples)
-    examples.unpersist()
     return Fitted(model, float(acc), float(base), float(auc))
 
 

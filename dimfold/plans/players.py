@@ -23,7 +23,7 @@ from dimfold.operators.integrity import assert_unique_key, key_violations, versi
 from dimfold.operators.sketches import approx_quantiles
 from dimfold.plans import inputs
 from dimfold.schemas import PLAYER_ATTRIBUTES, PLAYER_SEASONS, PLAYERS
-from dimfold.sources import conform, list_partition_values, new_location, read_partition, seed_partitions, write_partitions
+from dimfold.sources import conform, list_partition_values, new_location, read_partition, seed_partitions, staged, write_partitions
 from dimfold.spec import PLAYER_DIMENSION
 
 SNAPSHOT_KEY = ("player_name", "current_season")
@@ -418,22 +418,30 @@ def player_season_entering_class(spark: SparkSession, root: str) -> DataFrame:
 
 # --- season models ---------------------------------------------------------
 
+def _season_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Features of all snapshots, replayed and written once and dealt by player, and those of the last season."""
+    from dimfold.models.features import history_features
+
+    parts = parts_for(inputs.player_facts(spark, root))
+    r = inputs.player_replay(spark, root, parts=parts)
+    features = staged(history_features(r.snapshots), "season_features")
+    return features.repartition(parts, "player_name"), features.filter(F.col("current_season") == F.lit(r.latest))
+
+
 def player_next_class_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the next-class model on all snapshots; score the last season's players."""
     from dimfold.models.seasons import fit_next_class, score_next_class
 
-    r = inputs.player_replay(spark, root)
-    fitted = fit_next_class(r.snapshots)
-    return score_next_class(fitted, r.last_season)
+    features, current = _season_features(spark, root)
+    return score_next_class(fit_next_class(features), current)
 
 
 def player_return_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the return model on idle snapshots; score every idle player at the last season."""
     from dimfold.models.seasons import fit_return, score_return
 
-    r = inputs.player_replay(spark, root)
-    fitted = fit_return(r.snapshots)
-    return score_return(fitted, r.last_season.filter(F.col("years_since_last_season") > 0))
+    features, current = _season_features(spark, root)
+    return score_return(fit_return(features), current.filter(F.col("years_since_last_season") > 0))
 
 
 # --- player dimension maintenance -------------------------------------------

@@ -7,6 +7,7 @@ from dimfold.sources.store import (
     path_exists,
     read_partition,
     seed_partitions,
+    staged,
     work_dir,
     write_partitions,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "read_partition",
     "read_table",
     "seed_partitions",
+    "staged",
     "table_path",
     "work_dir",
     "write_partitions",

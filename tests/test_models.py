@@ -3,7 +3,7 @@
 import pytest
 
 from tables import data_dir
-from dimfold.models.seasons import fit_next_class, fit_return, next_class_examples, return_examples
+from dimfold.models.seasons import _held_out, fit_next_class, fit_return, next_class_examples, return_examples
 from dimfold.plans import inputs, players
 from dimfold.schemas import PLAYERS
 
@@ -37,3 +37,18 @@ def test_examples_need_no_join(spark):
     snapshots = spark.createDataFrame([], PLAYERS)
     for examples in (next_class_examples(snapshots), return_examples(snapshots)):
         assert "Join" not in examples._jdf.queryExecution().analyzed().toString()
+
+
+def test_model_query_replays_seasons_once(spark, monkeypatch):
+    replays, replay = [], inputs.cumulate_replay
+    monkeypatch.setattr(inputs, "cumulate_replay", lambda *a, **k: replays.append(1) or replay(*a, **k))
+    scored = players.player_next_class_model(spark, data_dir("sf0.001"))
+    plan = scored._jdf.queryExecution().analyzed().toString()
+    assert len(replays) == 1 and "Window" not in plan and "Join" not in plan
+
+
+def test_training_keeps_nothing_cached_and_holds_out_whole_players(spark, snaps):
+    examples = _held_out(next_class_examples(snaps))
+    assert not examples.is_cached
+    again = _held_out(next_class_examples(snaps.repartition(3)))
+    assert 0 < examples.filter("held_out").count() == again.filter("held_out").count() < examples.count() / 2
